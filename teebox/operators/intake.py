@@ -89,7 +89,7 @@ def reslot_picks(picks: Column, ranks: Column) -> Column:
 
 
 def entry_intake(submissions: DataFrame, field_lookup: DataFrame, tournaments: DataFrame,
-                 rules: Rules = FEED_RULES) -> DataFrame:
+                 rules: Rules = FEED_RULES, distinct: bool = True) -> DataFrame:
     """Accept or reject each distinct submission; normalise the accepted ones.
 
     'closed' (not strictly before go-live) is checked first, then the form
@@ -97,7 +97,8 @@ def entry_intake(submissions: DataFrame, field_lookup: DataFrame, tournaments: D
     re-slotted by field rank and paid starts false. Rejected rows keep name and
     email as entered, with null picks, birdies and paid.
     """
-    checked = form_checks(distinct_submissions(submissions), field_lookup, rules)
+    subs = distinct_submissions(submissions) if distinct else submissions
+    checked = form_checks(subs, field_lookup, rules)
     live = checked.join(tournaments.select("tournament_id", "go_live"), "tournament_id", "left")
     on_time = F.coalesce(F.col("submitted_at") < F.col("go_live"), F.lit(False))
     reason = F.when(~on_time, F.lit("closed")).otherwise(F.col("form_reason"))

@@ -24,6 +24,8 @@ from teebox.plans.pool import PagePool, Pool
 from teebox.sources import pages as PG
 from teebox.sources.payloads import read_entry_list_payloads as _read_entry_lists
 from teebox.sources.payloads import read_feed_payloads as _read_feed
+from teebox.sources.tables import table_path
+from teebox.streaming import jobs as ST
 
 # Default moments of the time-dependent reports.
 DEFAULT_REFRESH_AS_OF = datetime(2024, 4, 5, 12, 0, 0, tzinfo=timezone.utc)
@@ -281,10 +283,6 @@ def stale_tournaments(spark: SparkSession, base: str, as_of: datetime = DEFAULT_
     return R.stale_tournaments(p.tables.tournaments, p.tables.feed_snapshots, as_of, gap_seconds)
 
 
-def throttle_snapshots(spark: SparkSession, base: str, gap_seconds: int = 60) -> DataFrame:
-    return R.throttle_snapshots(Pool(spark, base).tables.feed_snapshots, gap_seconds)
-
-
 def snapshot_health(spark: SparkSession, base: str) -> DataFrame:
     return R.snapshot_health(Pool(spark, base).tables.feed_snapshots)
 
@@ -340,3 +338,29 @@ def build_field_from_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def standings_from_pages(spark: SparkSession, base: str) -> DataFrame:
     return PagePool(spark, base).standings
+
+
+# streaming
+def live_feed_upsert(spark: SparkSession, base: str) -> DataFrame:
+    return ST.live_feed_upsert(spark, table_path(base, "feed_snapshots"))
+
+
+def live_standings_stream(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    return ST.live_standings_stream(spark, table_path(base, "feed_snapshots"), p.stage(p.entries),
+                                    p.tables.overrides, p.tables.aliases, p.rules)
+
+
+def streaming_entry_intake(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    return ST.streaming_entry_intake(spark, table_path(base, "submissions"), p.field_lookup, p.tables.tournaments, p.rules)
+
+
+def streaming_ownership(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    return ST.streaming_ownership(spark, table_path(base, "submissions"), p.field_lookup, p.tables.tournaments, p.rules)
+
+
+def throttle_snapshots(spark: SparkSession, base: str, gap_seconds: int = 60) -> DataFrame:
+    """The refresh throttle, run as a stream over the landed payloads so its clock survives restarts."""
+    return ST.throttle_stream(spark, table_path(base, "feed_snapshots"), gap_seconds)
