@@ -17,7 +17,9 @@ from teebox.operators import quality as Q
 from teebox.operators import refresh as R
 from teebox.operators import reports as RP
 from teebox.operators import roster as RO
+from teebox.operators import reset as RS
 from teebox.operators import schedule as SC
+from teebox.operators import timeline as TL
 from teebox.operators import scoring as S
 from teebox.functions.names import full_name, match_key, remove_markers, strip_withdrawn
 from teebox.plans.pool import PagePool, Pool
@@ -364,3 +366,20 @@ def streaming_ownership(spark: SparkSession, base: str) -> DataFrame:
 def throttle_snapshots(spark: SparkSession, base: str, gap_seconds: int = 60) -> DataFrame:
     """The refresh throttle, run as a stream over the landed payloads so its clock survives restarts."""
     return ST.throttle_stream(spark, table_path(base, "feed_snapshots"), gap_seconds)
+
+
+def position_changes(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    kept = p.stage(R.throttle_snapshots(p.tables.feed_snapshots).where("kept"))
+    standings = TL.standings_as_of(p.feed_rows, kept, p.tables.overrides, p.tables.aliases, p.entries, p.rules, p.stage)
+    return TL.position_changes(standings)
+
+
+def reset_tournaments(spark: SparkSession, base: str, tournament_ids: list[int] | None = None) -> DataFrame:
+    """Submissions left after emptying the chosen tournaments (default: seasons before 2020).
+
+    Payments and overrides are cut the same way by :func:`teebox.operators.reset.reset_tables`.
+    """
+    p = Pool(spark, base)
+    chosen = RS.chosen_tournaments(spark, p.tables.tournaments, tournament_ids, DEFAULT_RESET_BEFORE_SEASON)
+    return RS.without_tournaments(p.tables.submissions, chosen)

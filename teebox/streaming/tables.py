@@ -120,3 +120,11 @@ class AppendTable:
         rows = data.join(writes, ["batch", "attempt"], "left_semi")
         names = [f.split()[0] for f in schema.split(",")]
         return rows.select(*[n.strip() for n in names])
+
+
+def clear_tournaments(table: TournamentTable, tournaments: DataFrame, batch: int) -> None:
+    """Empty the given tournaments of a tournament table; other tournaments' files stay as they are."""
+    schema = table.read()
+    if schema is None:
+        return
+    table.write(schema.limit(0), batch, tournaments)
