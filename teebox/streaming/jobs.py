@@ -30,6 +30,10 @@ from teebox.sources.tables import SCHEMAS
 from teebox.streaming.tables import AppendTable, TournamentTable, stream_path
 
 FEED_TABLE_COLUMNS = B.LATEST_COLUMNS
+FEED_TABLE_SCHEMA = (
+    "tournament_id BIGINT, player_id BIGINT, snapshot_id BIGINT, item_ord INT, position INT, first_name STRING, "
+    "last_name STRING, country STRING, holes_played INT, current_round INT, status STRING, strokes INT, "
+    "updated TIMESTAMP, prize_money STRING, ranking_points STRING, total_to_par STRING")
 INTAKE_SCHEMA = ("tournament_id BIGINT, entry_id BIGINT, submitted_at TIMESTAMP, accepted BOOLEAN, reason STRING, "
                  "name STRING, email STRING, picks ARRAY<STRING>, birdies INT, paid BOOLEAN")
 STANDINGS_COLUMNS = ["tournament_id", "entry_id", "name", "picks", "birdies", "total", "position"]
@@ -43,7 +47,7 @@ def job_root(spark: SparkSession, job: str, source: str) -> str:
 
 def read_landed_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stream of landed rows of ``table`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_path(path))
@@ -89,8 +93,7 @@ def live_feed_upsert(spark: SparkSession, snapshots_path: str, max_files: int |
     _run(read_landed_stream(spark, snapshots_path, "feed_snapshots", max_files).writeStream.foreachBatch(each),
          f"{root}/checkpoint")
     current = feed_table.read(FEED_TABLE_COLUMNS)
-    return current if current is not None else spark.createDataFrame([], B.latest_feed_rows(
-        spark.createDataFrame([], "tournament_id BIGINT")).schema)
+    return current if current is not None else spark.createDataFrame([], FEED_TABLE_SCHEMA)
 
 
 def live_standings_stream(spark: SparkSession, snapshots_path: str, entries: DataFrame, overrides: DataFrame,
@@ -170,7 +173,7 @@ def streaming_ownership(spark: SparkSession, submissions_path: str, field_lookup
     accepted = _intake_stream(spark, submissions_path, field_lookup, tournaments, rules, max_files).where("accepted")
     picks = accepted.select("tournament_id", F.lit("pick").alias("kind"), F.explode("picks").alias("player")).where(
         ~is_blank(F.col("player")))
-    marks = accepted.select("tournament_id", F.lit("entry").alias("kind"), F.lit(None).cast("string").alias("player"))
+    marks = accepted.select("tournament_id", F.lit("entry").alias("kind"), F.lit("").alias("player"))
     counts = picks.unionByName(marks).groupBy("tournament_id", "kind", "player").agg(F.count(F.lit(1)).alias("n"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
