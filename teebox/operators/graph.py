@@ -33,13 +33,14 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         attr_min = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("alabel"))
         offered = edges.join(attr_min, "attr").groupBy("node").agg(F.min("alabel").alias("offer"))
         stepped = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+            "node", F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
         hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
+            "node", "_old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        ).checkpoint()
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
