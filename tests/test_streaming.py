@@ -67,3 +67,21 @@ def test_intake_and_ownership_streams_equal_batch(spark, data_dir, scratch):
     expected = RP.player_ownership(I.accepted_entries(batch))
     order = ["tournament_id", "player"]
     assert rows_of(own.select(*expected.columns), order) == rows_of(expected, order)
+
+
+def test_live_standings_equal_batch_after_restart(spark, data_dir, scratch):
+    from teebox.plans.pool import Pool
+
+    base = os.path.join(data_dir, "sf0.001")
+    pool = Pool(spark, base)
+    snaps = pool.tables.feed_snapshots
+    ids = sorted(r[0] for r in snaps.select("snapshot_id").distinct().collect())
+    landing = os.path.join(scratch, "feed")
+    land_in_order(snaps.where(F.col("snapshot_id") < ids[len(ids) // 2]), os.path.join(landing, "a"), 2, "snapshot_id")
+    args = (pool.stage(pool.entries), pool.tables.overrides, pool.tables.aliases)
+    ST.live_standings_stream(spark, landing, *args, max_files=1)
+    land_in_order(snaps.where(F.col("snapshot_id") >= ids[len(ids) // 2]), os.path.join(landing, "b"), 2, "snapshot_id")
+    streamed = ST.live_standings_stream(spark, landing, *args, max_files=1)
+    expected = pool.standings
+    assert streamed.count() == expected.count()
+    assert streamed.select(*expected.columns).exceptAll(expected).count() == 0
