@@ -1,49 +1,94 @@
-"""Connected components of a membership graph, as iterated Spark aggregations.
-
-Nodes are linked when they share an attribute (an email, an id, an alias).
-Each round takes, per attribute, the smallest label of its nodes (a partial
-aggregation, so a very popular attribute never gathers its nodes in one task),
-hands it back to every member node, and then jumps each label to its own
-label. Rounds repeat until no label changes; lineage is cut every round with
-a reliable checkpoint in the shared checkpoint folder.
+"""Connected components by repeated contraction, as Spark joins and aggregations.
+
+In each round every node adopts, from itself and its neighbours, the one with
+the smallest random rank; edges are rewritten to the adopted nodes and loops
+dropped. A constant share of the nodes vanishes in each round whatever the
+shape of the graph, so long chains and large stars both end after a number of
+rounds that grows with the logarithm of the node count. Once the edges that are
+left fit a fixed bound, one task finishes them. Every round is written to the
+shared work folder, which keeps plans short and lets lost work be redone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teebox.functions.names import email_key, person_key
-from teebox.session import ensure_checkpoint_dir
+from teebox.staging import staged
+
+#: Edges that one task may finish; a few megabytes.
+FINISH_EDGES = 50_000
+
+
+def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Components of a bounded edge list by union-find."""
+    parent: dict = {}
 
-MAX_ROUNDS = 100
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for edges in batches:
+        for a, b in zip(edges["u"].tolist(), edges["v"].tolist()):
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    nodes = list(parent)
+    yield pd.DataFrame({"node": nodes, "rep": [root(x) for x in nodes]})
+
+
+def edge_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+    """(node, component) for every node on an edge (u, v); component is the smallest node of its component.
+
+    Both columns have one type, integer or string. Edges with a null end and
+    loops are ignored, so a node that has no other edge gets no row.
+    """
+    kind = edges.schema["u"].dataType.simpleString()
+    rest = staged(edges.where(F.col("u") != F.col("v")).select(
+        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "edges")
+    adopted: list[DataFrame] = []
+    while (left := rest.count()) > finish_edges:
+        rank = lambda c: F.struct(F.xxhash64(F.lit(len(adopted)), F.col(c)).alias("rank"), F.col(c).alias("rep"))
+        both = rest.unionByName(rest.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        reps = staged(both.groupBy(F.col("u").alias("node")).agg(F.min(rank("v")).alias("best"))
+                      .select("node", F.least(F.col("best"), rank("node"))["rep"].alias("rep")), "adopted")
+        adopted.append(reps)
+        rest = staged(rest.join(reps.toDF("u", "ru"), "u").join(reps.toDF("v", "rv"), "v")
+                      .where(F.col("ru") != F.col("rv"))
+                      .select(F.least("ru", "rv").alias("u"), F.greatest("ru", "rv").alias("v")).distinct(), "edges")
+    if left:
+        labels = rest.coalesce(1).mapInPandas(_finish, f"node {kind}, rep {kind}")
+    else:
+        labels = rest.toDF("node", "rep")
+    if not adopted:
+        return labels.withColumnRenamed("rep", "component")
+    for reps in reversed(adopted):
+        final = labels.toDF("rep", "final")
+        labels = staged(reps.join(final, "rep", "left").select("node", F.coalesce("final", "rep").alias("rep")), "labels")
+    smallest = labels.groupBy("rep").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "rep").select("node", "component")
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) where component is the smallest node of the node's component.
+def connected_components(nodes: DataFrame, memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+    """(node, component) where nodes that share an attribute are linked.
 
     ``nodes`` has one column ``node``; ``memberships`` has ``node`` and ``attr``.
-    Nodes without memberships are their own component.
+    Nodes without memberships are their own component. Each attribute becomes a
+    star around its smallest node, so a very popular attribute never gathers its
+    nodes in one task.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = memberships.select("node", "attr").where(F.col("attr").isNotNull()).distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        attr_min = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("alabel"))
-        offered = edges.join(attr_min, "attr").groupBy("node").agg(F.min("alabel").alias("offer"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            "node", "_old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    held = memberships.where(F.col("attr").isNotNull() & F.col("node").isNotNull()).select("node", "attr")
+    centres = held.groupBy("attr").agg(F.min("node").alias("u"))
+    links = held.join(centres, "attr").select("u", F.col("node").alias("v"))
+    found = edge_components(links, finish_edges)
+    return nodes.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def entrant_clusters(submissions: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def build_session(master: str | None = None, app_name: str = "teebox",
     return spark
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The URI of the shared folder named by ``spark.checkpoint.dir``, as it is set.
 
     Streaming checkpoints, table versions and lineage cuts live below it, so it
     must be on storage every executor can reach. Jobs never choose it
@@ -54,11 +54,15 @@ def work_root(spark: SparkSession) -> str:
         # a single-machine session has no cluster storage: give it a fresh folder of its own
         root = tempfile.mkdtemp(prefix="teebox-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder as a plain path, without a leading ``file:``."""
+    root = shared_folder(spark)
+    return root[len("file:"):] if root.startswith("file:") else root
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return os.path.join(work_root(spark), *parts)
