@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.llm import byte_bpe, decontaminate, secret_scan, simhash, toxicity
+from teebox.llm import byte_bpe, decontaminate, secret_scan, simhash, substrings, toxicity
 from teebox.sources.tables import read_table
 
 
@@ -14,6 +14,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.secret_report(read_table(spark, folder, "documents"))
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that passages of 35 words or more repeat, and a digest of the words that are left."""
+    cut = substrings.drop_repeated_passages(read_table(spark, folder, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint (hexadecimal) and near-duplicate group of every document."""
     groups = simhash.simhash_groups(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)

@@ -118,15 +118,16 @@ def _toxic_features(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray
     A feature counts once for each toxic document and once for each token before it,
     whichever is less, so that copies of one document don't vouch for its rare words.
     """
-    size, each = 1 << FEATURE_BITS, features[0].shape[1]
-    docs = np.repeat(np.arange(len(features)), [f.size for f in features])
-    flat = np.concatenate(features)
-    before = np.repeat(np.concatenate([[0], flat[:-1, 0]]), each)
-    flat = flat.reshape(-1).astype(np.int64)
-    count = lambda other, rows: np.bincount(np.unique(other[rows] * size + flat[rows]) % size, minlength=size)
+    size = 1 << FEATURE_BITS
+    docs = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    before = np.concatenate([[0], *[f[:, 0] for f in features]])[:-1]
     bad = toxic[docs]
-    clean = count(docs, ~bad)
-    hits = np.minimum(count(docs, bad), count(before.astype(np.int64), bad))
+    clean, hits = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for k in range(features[0].shape[1]):
+        flat = np.concatenate([f[:, k] for f in features])
+        count = lambda other, rows: np.bincount(np.unique(other[rows] * np.int64(size) + flat[rows]) % size, minlength=size)
+        clean += count(docs, ~bad)
+        hits += np.minimum(count(docs, bad), count(before, bad))
     share = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
     rate = np.maximum(hits / np.maximum(hits + clean, 1), 1e-9)
     gain = hits * np.log(rate / share) + clean * np.log(np.maximum(1 - rate, 1e-9) / (1 - share))

@@ -38,7 +38,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash for each run ``values[start:end]`` that depends on the values alone, not on the place."""
     powers, inverse = _tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -56,7 +56,7 @@ def word_bounds(data: np.ndarray, is_break: np.ndarray = _IS_SPACE) -> tuple[np.
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash for each word."""
-    return _run_hashes(_BYTE_VALUE[data], starts, ends)
+    return run_hashes(_BYTE_VALUE[data], starts, ends)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -65,4 +65,4 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     if n <= 0:
         return np.zeros(0, np.uint64)
     starts = np.arange(n)
-    return _run_hashes(hashes, starts, starts + width)
+    return run_hashes(hashes, starts, starts + width)
