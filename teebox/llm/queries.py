@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.llm import byte_bpe, decontaminate, secret_scan, simhash, substrings, toxicity
+from teebox.llm import byte_bpe, cap_filters, decontaminate, html_text, secret_scan, simhash, substrings, toxicity, warc
 from teebox.sources.tables import read_table
+from teebox.staging import new_folder
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +15,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.secret_report(read_table(spark, folder, "documents"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and tell what each page's record holds."""
+    path = new_folder(spark, "archives")
+    warc.write_archive(read_table(spark, folder, "pages"), path)
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
+    records = warc.read_archive(spark, f"{path}/part-*", with_payload=False).where("fault IS NULL")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"), "url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, laid out as plain text."""
+    return html_text.add_visible_text(read_table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings: cosine of 0.93 or more within one label."""
+    return cap_filters.vector_groups(read_table(spark, folder, "embeddings"), similarity=0.93)
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that passages of 35 words or more repeat, and a digest of the words that are left."""
     cut = substrings.drop_repeated_passages(read_table(spark, folder, "documents"), window=35)
