@@ -20,12 +20,15 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teebox.llm.batches import bound_batches
+
 LETTER, DIGIT, OTHER, SPACE, BLANK = range(5)
 #: Code points of the Unicode property White_Space.
 WHITE_SPACE = [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
@@ -33,16 +36,19 @@ WHITE_SPACE = [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232,
 # Symbols: what a character is to the automaton, given the characters after it.
 # A white space character is the last of its run (LAST) or not (RUN); only a last
 # plain space (JOIN) goes with the word after it. QUOTE1 and QUOTE2 are apostrophes
-# before a one-letter or a two-letter ending such as 's and 'll.
-SYM_LETTER, SYM_DIGIT, SYM_OTHER, SYM_JOIN, SYM_LAST, SYM_RUN, SYM_QUOTE1, SYM_QUOTE2 = range(8)
+# before a one-letter or a two-letter ending such as 's and 'll. BREAK stands between texts.
+SYM_LETTER, SYM_DIGIT, SYM_OTHER, SYM_JOIN, SYM_LAST, SYM_RUN, SYM_QUOTE1, SYM_QUOTE2, SYM_BREAK = range(9)
 # States: what the open piece is after a character.
 IN_LETTERS, IN_DIGITS, IN_OTHERS, IN_BLANKS, JOINING, ENDED, ONE_MORE, TWO_MORE = range(8)
 
-#: Pieces that one task keeps merged.
-CACHE_PIECES = 1 << 18
+#: Pieces that one task keeps merged, and characters of many texts that are cut at once.
+CACHE_PIECES, CHUNK_CHARS = 1 << 19, 1 << 20
+_NONE = 1 << 40  # the rank of a pair that is no token
 
 
 def _next_state(state: int, symbol: int) -> int:
+    if symbol == SYM_BREAK:
+        return ENDED
     if state == TWO_MORE:
         return ONE_MORE
     if state == ONE_MORE:
@@ -55,6 +61,8 @@ def _next_state(state: int, symbol: int) -> int:
 
 
 def _starts_piece(before: int, symbol: int) -> bool:
+    if symbol == SYM_BREAK:
+        return True
     if before in (ONE_MORE, TWO_MORE, JOINING):
         return False
     goes_on = {SYM_LETTER: IN_LETTERS, SYM_DIGIT: IN_DIGITS, SYM_OTHER: IN_OTHERS, SYM_RUN: IN_BLANKS,
@@ -65,7 +73,7 @@ def _starts_piece(before: int, symbol: int) -> bool:
 @cache
 def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(function number of each symbol, composition table, state after each function from the start, piece starts)."""
-    functions = [tuple(_next_state(s, symbol) for s in range(8)) for symbol in range(8)]
+    functions = [tuple(_next_state(s, symbol) for s in range(8)) for symbol in range(9)]
     numbers = {f: k for k, f in enumerate(dict.fromkeys(functions))}
     while True:  # until every function that some text composes has a number
         made = {tuple(g[x] for x in f) for f in numbers for g in numbers} - set(numbers)
@@ -75,24 +83,36 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             numbers[f] = len(numbers)
     known = list(numbers)
     compose = np.array([[numbers[tuple(g[x] for x in f)] for g in known] for f in known], np.uint16)
-    starts = np.array([[_starts_piece(s, symbol) for symbol in range(8)] for s in range(8)])
+    starts = np.array([[_starts_piece(s, symbol) for symbol in range(9)] for s in range(8)])
     return (np.array([numbers[f] for f in functions], np.uint16), compose,
             np.array([f[ENDED] for f in known], np.uint8), starts)
 
 
-def _scan(functions: np.ndarray, compose: np.ndarray, width: int = 64) -> np.ndarray:
-    """For each place, the composition of all functions up to and with it, by doubling within rows, then over rows."""
-    rows = -(-len(functions) // width)
-    scan = np.zeros(rows * width, np.uint16)
-    scan[:len(functions)] = functions
-    scan = scan.reshape(rows, width)
-    step = 1
-    while step < min(width, len(functions)):
-        scan[:, step:] = compose[scan[:, :-step], scan[:, step:]]
-        step *= 2
-    if rows > 1:
-        scan[1:] = compose[_scan(scan[:-1, -1], compose)[:, None], scan[1:]]
-    return scan.reshape(-1)[:len(functions)]
+def _scan(functions: np.ndarray, compose: np.ndarray) -> np.ndarray:
+    """For each place, the composition of all functions up to and with it.
+
+    Equal lanes of the array advance together: once for what each lane composes to,
+    then, with the scan of these totals as a start, for every place.
+    """
+    n = len(functions)
+    steps = max(1, int(n**0.5 / 4))
+    if steps == 1:
+        out = functions.copy()
+        for k in range(1, n):
+            out[k] = compose[out[k - 1], out[k]]
+        return out
+    lanes = -(-n // steps)
+    grid = np.zeros(lanes * steps, functions.dtype)
+    grid[:n] = functions
+    grid = grid.reshape(lanes, steps).T.copy()
+    total = grid[0]
+    for t in range(1, steps):
+        total = compose[total, grid[t]]
+    before = _scan(total[:-1], compose)
+    grid[0, 1:] = compose[before, grid[0, 1:]]
+    for t in range(1, steps):
+        grid[t] = compose[grid[t - 1], grid[t]]
+    return grid.T.reshape(-1)[:n]
 
 
 @cache
@@ -124,21 +144,39 @@ def _symbols(points: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def piece_starts(text: str) -> np.ndarray:
-    """The character offsets at which the text's pieces start."""
+def piece_starts(text: str, breaks: np.ndarray | None = None) -> np.ndarray:
+    """The character offsets at which pieces start. ``breaks`` are offsets of line feeds that part separate texts."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     if not len(points):
         return np.zeros(0, np.int64)
     of_symbol, compose, state_after, starts = _automaton()
     symbols = _symbols(points)
+    if breaks is not None:
+        symbols[breaks] = SYM_BREAK
     states = state_after[_scan(of_symbol[symbols], compose)]
     return np.flatnonzero(starts[np.concatenate([[ENDED], states[:-1]]), symbols])
 
 
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+    """As ``merge_piece``, by looking through all pairs each time."""
+    cuts = list(range(len(piece) + 1))
+    pairs = [ranks.get(piece[at:at + 2], _NONE) for at in cuts[:-2]]
+    while pairs and (low := min(pairs)) != _NONE:
+        k = pairs.index(low)
+        del cuts[k + 1], pairs[k]
+        if k < len(pairs):
+            pairs[k] = ranks.get(piece[cuts[k]:cuts[k + 2]], _NONE)
+        if k:
+            pairs[k - 1] = ranks.get(piece[cuts[k - 1]:cuts[k + 1]], _NONE)
+    return tuple([ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])])
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one piece: the adjacent pair of lowest rank, leftmost first, is merged until none has a rank."""
     if piece in ranks:
         return (ranks[piece],)
+    if len(piece) < 200:
+        return _merge_short(piece, ranks)
     n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts at each byte
     pair_end = lambda at: end[end[at]] if end[at] < n else n + 1
@@ -178,21 +216,38 @@ class Encoder:
             self.lengths[rank] = len(token)
         self.merged: dict[str, tuple[int, ...]] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        ids: list[int] = []
-        merged = self.merged
-        if len(merged) > CACHE_PIECES:
-            merged.clear()
-        starts = piece_starts(text).tolist()
-        for a, b in zip(starts, starts[1:] + [len(text)]):
-            piece = text[a:b]
-            found = merged.get(piece)
-            if found is None:
-                found = merge_piece(piece.encode(), self.ranks)
-                if len(piece) < 64:
-                    merged[piece] = found
-            ids.extend(found)
-        return np.array(ids, np.int32)
+    def _merge(self, piece: str) -> tuple[int, ...]:
+        found = merge_piece(piece.encode(), self.ranks)
+        if len(piece) < 64:
+            self.merged[piece] = found
+        return found
+
+    def _encode_chunk(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.merged) > CACHE_PIECES:
+            self.merged.clear()
+        line = "\n".join([*texts, ""])
+        breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
+        starts = piece_starts(line, breaks)
+        ends = starts.tolist()[1:] + [len(line)]
+        pieces = [line[a:b] for a, b in zip(starts.tolist(), ends)]
+        found = [ids or self._merge(piece) for ids, piece in zip(map(self.merged.get, pieces), pieces)]
+        tokens = np.fromiter(chain.from_iterable(found), np.int32)
+        reached = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        at_break = np.searchsorted(starts, breaks)
+        first = np.concatenate([[0], reached[at_break[:-1] + 1]])
+        return [tokens[a:b] for a, b in zip(first.tolist(), reached[at_break].tolist())]
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The token ids of each text."""
+        chunk, size = [], 0
+        for text in texts:
+            chunk.append(text)
+            size += len(text)
+            if size >= CHUNK_CHARS:
+                yield from self._encode_chunk(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield from self._encode_chunk(chunk)
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -213,9 +268,10 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids: str
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(ranks)
         for texts in batches:
-            found = [encoder.encode(t or "") for t in texts]
+            found = list(encoder.encode([t or "" for t in texts]))
             yield pd.DataFrame({"ids": found, "ends": [np.cumsum(encoder.lengths[x], dtype=np.int32) for x in found]})
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn("_encoded", encoded(F.col(text_col))).withColumns(
         {ids: F.col("_encoded.ids"), ends: F.col("_encoded.ends")}).drop("_encoded")
 
@@ -229,4 +285,5 @@ def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "ids", out: str = "deco
         for rows in batches:
             yield pd.Series([b"".join(map(tokens.__getitem__, () if x is None else x.tolist())) for x in rows])
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn(out, decoded(F.col(ids)))

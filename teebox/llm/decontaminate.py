@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from teebox.llm.batches import bound_batches
+
 #: Characters in a q-gram; from 8 to 16.
 Q = 10
 #: Characters of a segment, and how far apart segments start.
@@ -185,6 +187,7 @@ def passage_matches(benchmark: DataFrame, text: Column, id_col: str = "item_id",
     reach a few characters past the passage.
     """
     spark = benchmark.sparkSession
+    bound_batches(spark)
     kind = benchmark.schema[id_col].dataType.simpleString()
 
     def searcher(block: list[tuple[object, str]]) -> Column:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teebox.llm.batches import bound_batches
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg select textarea".split())
 #: Blocks that stand apart by a blank line, and those that only start a new line.
@@ -214,5 +216,6 @@ def visible_text(html: str | None) -> str:
 
 def add_visible_text(pages: DataFrame, html_col: str = "html", out: str = "text") -> DataFrame:
     """Add the visible text of each page."""
+    bound_batches(pages.sparkSession)
     rendered = F.pandas_udf(lambda pages: pd.Series([visible_text(p) for p in pages], dtype=object), "string")
     return pages.withColumn(out, rendered(F.col(html_col)))

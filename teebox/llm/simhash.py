@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teebox.llm.batches import bound_batches
 from teebox.llm.links import spanning_labels
 from teebox.operators.graph import edge_components
 from teebox.staging import staged
@@ -59,6 +60,7 @@ def add_fingerprint(docs: DataFrame, text_col: str, shingle_words: int, out: str
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn(out, of(F.col(text_col)))
 
 

@@ -10,6 +10,7 @@ choose alike, and one word in ten or so is enough to stand for all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teebox.llm.batches import bound_batches
 from teebox.llm.words import run_hashes, window_hashes, word_bounds, word_hashes
 from teebox.staging import staged
 
@@ -88,26 +90,30 @@ def _runs(length: int, window: int):
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            owners, columns = [], []
             for id_, packed, repeated in zip(batch["id"], batch["packed"], batch["repeated"]):
                 if repeated is None:
                     continue
                 words = _hashes_of(zstandard.decompress(packed))
                 short, standing = _standing_for(words, length, window)
-                left = np.isin(standing, repeated)
+                held = np.zeros(len(short), bool)
+                held[repeated[repeated < len(short)]] = True  # rows that share an id share places
+                left = held[standing]
                 new = left & np.concatenate([[True], (np.diff(standing) != 0) | ~left[:-1]])[:len(left)]
                 first = np.flatnonzero(new)
                 if not len(first):
                     continue
                 last = np.flatnonzero(left & np.concatenate([new[1:] | ~left[1:], [True]]))
                 whole = window_hashes(words, window).view(np.int64)
-                parts.append(pd.DataFrame({
-                    "id": id_, "place": first.astype(np.int32), "n": (last - first + 1).astype(np.int32),
-                    "hash": short[standing[first]].view(np.int64),
-                    "content": run_hashes(words, first, last + window).view(np.int64),
-                    "windows": [whole[a:b + 1] for a, b in zip(first.tolist(), last.tolist())]}))
-            if parts:
-                yield pd.concat(parts)
+                owners.append(np.full(len(first), id_))
+                columns.append((first, last - first + 1, short[standing[first]], run_hashes(words, first, last + window),
+                                [whole[a:b] for a, b in zip(first.tolist(), (last + 1).tolist())]))
+            if owners:
+                place, n, hash_, content, windows = zip(*columns)
+                joined = lambda x, kind: np.concatenate(x).view(np.int64).astype(kind)
+                yield pd.DataFrame({"id": np.concatenate(owners), "place": joined(place, np.int32), "n": joined(n, np.int32),
+                                    "hash": joined(hash_, np.int64), "content": joined(content, np.int64),
+                                    "windows": list(chain.from_iterable(windows))})
 
     return emit
 
@@ -118,7 +124,8 @@ def _repeated_runs(packed: DataFrame, window: int) -> DataFrame:
     lengths = level_lengths(window)
     before, marked = None, packed
     for length in lengths[:-1] or lengths:
-        found = marked.mapInPandas(_representatives(length, window, before), f"id {kind}, place int, hash bigint")
+        found = staged(marked.mapInPandas(_representatives(length, window, before), f"id {kind}, place int, hash bigint"),
+                       "windows")
         twice = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
         places = staged(found.join(twice, "hash", "left_semi").groupBy("id").agg(
             F.collect_list("place").alias("repeated")), "repeated")
@@ -126,7 +133,8 @@ def _repeated_runs(packed: DataFrame, window: int) -> DataFrame:
     runs = marked.mapInPandas(_runs(before, window), f"id {kind}, place int, n int, hash bigint, content bigint, "
                                                      "windows array<bigint>")
     # copies have equal runs; only where runs under one hash differ are they compared window by window
-    kinds = runs.groupBy("hash", "content").agg(F.count(F.lit(1)).alias("copies"), F.first("windows").alias("windows"))
+    kinds = staged(runs.groupBy("hash", "content").agg(F.count(F.lit(1)).alias("copies"),
+                                                       F.first("windows").alias("windows")), "run-kinds")
     mixed = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("hash")
     single = kinds.join(mixed, "hash", "left_semi").select("hash", "content", "copies", F.posexplode("windows").alias("k", "one"))
     shared = single.groupBy("hash", "one").agg(F.sum("copies").alias("n")).where("n > 1").select("hash", "one")
@@ -149,6 +157,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     don't count as repeats. Ids should be distinct: rows that share one also share the
     places at which words are removed.
     """
+    bound_batches(docs.sparkSession)
     pack = F.pandas_udf(lambda texts: pd.Series([_pack(t) for t in texts]), "binary")
     # texts travel compressed
     packed = docs.select(F.col(id_col).alias("id"), pack(F.col(text_col)).alias("packed"))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teebox.llm.batches import bound_batches
 from teebox.llm.words import word_bounds, word_hashes
 
 FEATURE_BITS = 20
@@ -286,4 +287,5 @@ def add_toxicity(docs: DataFrame, field: Field, text_col: str = "text", out: str
             scores, starts, ends = score_texts(shared.value, texts.tolist())
             yield pd.DataFrame({"score": scores, "starts": starts, "ends": ends})
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn(out, scored(F.col(text_col)))

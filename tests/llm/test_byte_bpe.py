@@ -31,8 +31,8 @@ def test_ids_equal_the_library_on_odd_and_random_texts(ranks, theirs):
     ours, rng = Encoder(ranks), random.Random(5)
     alphabet = "ab sS'trevlmd \n\t19é漢!.   "
     texts = TEXTS + ["".join(rng.choice(alphabet) for _ in range(rng.randrange(300))) for _ in range(600)]
-    for text in texts:
-        assert ours.encode(text).tolist() == theirs.encode_ordinary(text), repr(text)
+    for text, ids in zip(texts, ours.encode(texts), strict=True):
+        assert ids.tolist() == theirs.encode_ordinary(text), repr(text)
 
 
 def test_long_piece_merges_like_the_library(ranks, theirs):
