@@ -43,6 +43,8 @@ IN_LETTERS, IN_DIGITS, IN_OTHERS, IN_BLANKS, JOINING, ENDED, ONE_MORE, TWO_MORE
 
 #: Pieces that one task keeps merged, and characters of many texts that are cut at once.
 CACHE_PIECES, CHUNK_CHARS = 1 << 19, 1 << 20
+#: Pieces of so many characters are merged alone and not kept.
+LONG_PIECE = 100
 _NONE = 1 << 40  # the rank of a pair that is no token
 
 
@@ -157,26 +159,10 @@ def piece_starts(text: str, breaks: np.ndarray | None = None) -> np.ndarray:
     return np.flatnonzero(starts[np.concatenate([[ENDED], states[:-1]]), symbols])
 
 
-def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """As ``merge_piece``, by looking through all pairs each time."""
-    cuts = list(range(len(piece) + 1))
-    pairs = [ranks.get(piece[at:at + 2], _NONE) for at in cuts[:-2]]
-    while pairs and (low := min(pairs)) != _NONE:
-        k = pairs.index(low)
-        del cuts[k + 1], pairs[k]
-        if k < len(pairs):
-            pairs[k] = ranks.get(piece[cuts[k]:cuts[k + 2]], _NONE)
-        if k:
-            pairs[k - 1] = ranks.get(piece[cuts[k - 1]:cuts[k + 1]], _NONE)
-    return tuple([ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])])
-
-
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one piece: the adjacent pair of lowest rank, leftmost first, is merged until none has a rank."""
     if piece in ranks:
         return (ranks[piece],)
-    if len(piece) < 200:
-        return _merge_short(piece, ranks)
     n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts at each byte
     pair_end = lambda at: end[end[at]] if end[at] < n else n + 1
@@ -206,6 +192,38 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+class PairTable:
+    """The rank of the token that two adjacent tokens make, looked up for whole arrays of pairs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.size = max(ranks.values()) + 1
+        pairs = [(left * self.size + right, rank) for token, rank in ranks.items() for k in range(1, len(token))
+                 if (left := ranks.get(token[:k])) is not None and (right := ranks.get(token[k:])) is not None]
+        keys, values = np.array(pairs, np.int64).reshape(-1, 2).T
+        self.levels = []  # hash tables without collisions; what collides in one goes to the next
+        while len(keys):
+            table = np.full(1 << 20, -1, np.int64)
+            slots = self._slots(keys, len(self.levels))
+            table[slots] = np.arange(len(keys))
+            placed = table[slots] == np.arange(len(keys))
+            self.levels.append((np.where(table < 0, -1, keys[table]), np.where(table < 0, 0, values[table])))
+            keys, values = keys[~placed], values[~placed]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, level: int) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * level * 0x632BE59BD9B4E019 & (1 << 64) - 1)
+                >> np.uint64(44)).view(np.int64)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self.size + right
+        out = np.full(len(keys), _NONE)
+        for level, (known, values) in enumerate(self.levels):
+            slots = self._slots(keys, level)
+            hit = np.flatnonzero(known[slots] == keys)
+            out[hit] = values[slots[hit]]
+        return out
+
+
 class Encoder:
     """Encodes texts with one vocabulary; keeps the pieces it has merged."""
 
@@ -214,13 +232,31 @@ class Encoder:
         self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int32)
         for token, rank in self.ranks.items():
             self.lengths[rank] = len(token)
+        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        self.pairs = PairTable(self.ranks)
         self.merged: dict[str, tuple[int, ...]] = {}
 
-    def _merge(self, piece: str) -> tuple[int, ...]:
-        found = merge_piece(piece.encode(), self.ranks)
-        if len(piece) < 64:
-            self.merged[piece] = found
-        return found
+    def _merge_new(self, pieces: list[str]) -> None:
+        """Merge many short pieces side by side, one pair of each at a time, and keep the results."""
+        data = [p.encode() for p in pieces]
+        tokens = self.of_byte[np.frombuffer(b"".join(data), np.uint8)]
+        piece = np.repeat(np.arange(len(data)), [len(d) for d in data])
+        while len(tokens):
+            ranks = np.append(self.pairs.ranks(tokens[:-1], tokens[1:]), _NONE)
+            ranks[:-1][piece[1:] != piece[:-1]] = _NONE
+            first = np.flatnonzero(np.diff(piece, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(ranks, first), np.diff(first, append=len(piece)))
+            done = best == _NONE
+            if done.any():
+                ids, ends = tokens[done].tolist(), np.flatnonzero(np.diff(piece[done], append=-1)) + 1
+                for k, a, b in zip(piece[done][ends - 1].tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
+                    self.merged[pieces[k]] = tuple(ids[a:b])
+            lowest = np.flatnonzero((ranks == best) & ~done)
+            lowest = lowest[np.diff(piece[lowest], prepend=-1) != 0]  # the leftmost of each piece
+            tokens[lowest] = ranks[lowest]
+            left = ~done
+            left[lowest + 1] = False
+            tokens, piece = tokens[left], piece[left]
 
     def _encode_chunk(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.merged) > CACHE_PIECES:
@@ -230,7 +266,10 @@ class Encoder:
         starts = piece_starts(line, breaks)
         ends = starts.tolist()[1:] + [len(line)]
         pieces = [line[a:b] for a, b in zip(starts.tolist(), ends)]
-        found = [ids or self._merge(piece) for ids, piece in zip(map(self.merged.get, pieces), pieces)]
+        new = {p for p in pieces if p not in self.merged}
+        self._merge_new([p for p in new if len(p) < LONG_PIECE])
+        long = {p: merge_piece(p.encode(), self.ranks) for p in new if len(p) >= LONG_PIECE}
+        found = [self.merged.get(p) or long[p] for p in pieces] if long else list(map(self.merged.__getitem__, pieces))
         tokens = np.fromiter(chain.from_iterable(found), np.int32)
         reached = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         at_break = np.searchsorted(starts, breaks)

@@ -126,7 +126,8 @@ def _repeated_runs(packed: DataFrame, window: int) -> DataFrame:
     for length in lengths[:-1] or lengths:
         found = staged(marked.mapInPandas(_representatives(length, window, before), f"id {kind}, place int, hash bigint"),
                        "windows")
-        twice = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+        # a table of its own, so that the join can split the rows of a very common window
+        twice = staged(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
         places = staged(found.join(twice, "hash", "left_semi").groupBy("id").agg(
             F.collect_list("place").alias("repeated")), "repeated")
         marked, before = packed.join(places, "id", "left"), length
