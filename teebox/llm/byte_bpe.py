@@ -42,7 +42,7 @@ SYM_LETTER, SYM_DIGIT, SYM_OTHER, SYM_JOIN, SYM_LAST, SYM_RUN, SYM_QUOTE1, SYM_Q
 IN_LETTERS, IN_DIGITS, IN_OTHERS, IN_BLANKS, JOINING, ENDED, ONE_MORE, TWO_MORE = range(8)
 
 #: Pieces that one task keeps merged, and characters of many texts that are cut at once.
-CACHE_PIECES, CHUNK_CHARS = 1 << 19, 1 << 20
+CACHE_PIECES, CHUNK_CHARS = 1 << 18, 1 << 19
 #: Pieces of so many characters are merged alone and not kept.
 LONG_PIECE = 100
 _NONE = 1 << 40  # the rank of a pair that is no token
@@ -295,24 +295,35 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids: str = "ids",
-                 ends: str = "ends") -> DataFrame:
+def _token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(ranks).items()}
+
+
+def _decode(tokens: dict[int, bytes], ids: np.ndarray | None) -> bytes:
+    return b"".join(map(tokens.__getitem__, () if ids is None else ids.tolist()))
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids: str = "ids", ends: str = "ends",
+                 decoded: str | None = None) -> DataFrame:
     """Add the token ids of each text and, for each token, the byte offset at which it ends.
 
-    Null texts count as empty ones, which have no tokens. No special tokens are
-    added, and their names in a text are ordinary text.
+    With ``decoded`` the ids are decoded again in the same pass, to that column. Null
+    texts count as empty ones, which have no tokens. No special tokens are added, and
+    their names in a text are ordinary text.
     """
 
-    @F.pandas_udf("ids array<int>, ends array<int>")
+    @F.pandas_udf("ids array<int>, ends array<int>" + ", decoded binary" * bool(decoded))
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(ranks)
+        encoder, tokens = Encoder(ranks), _token_bytes(ranks) if decoded else {}
         for texts in batches:
             found = list(encoder.encode([t or "" for t in texts]))
-            yield pd.DataFrame({"ids": found, "ends": [np.cumsum(encoder.lengths[x], dtype=np.int32) for x in found]})
+            columns = {"ids": found, "ends": [np.cumsum(encoder.lengths[x], dtype=np.int32) for x in found]}
+            yield pd.DataFrame(columns | ({"decoded": [_decode(tokens, x) for x in found]} if decoded else {}))
 
     bound_batches(docs.sparkSession)
+    names = {ids: "ids", ends: "ends"} | ({decoded: "decoded"} if decoded else {})
     return docs.withColumn("_encoded", encoded(F.col(text_col))).withColumns(
-        {ids: F.col("_encoded.ids"), ends: F.col("_encoded.ends")}).drop("_encoded")
+        {name: F.col(f"_encoded.{field}") for name, field in names.items()}).drop("_encoded")
 
 
 def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -320,9 +331,9 @@ def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "ids", out: str = "deco
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
+        tokens = _token_bytes(ranks)
         for rows in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, () if x is None else x.tolist())) for x in rows])
+            yield pd.Series([_decode(tokens, x) for x in rows])
 
     bound_batches(docs.sparkSession)
     return docs.withColumn(out, decoded(F.col(ids)))

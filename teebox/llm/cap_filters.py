@@ -89,49 +89,53 @@ def _decode(directions: int, threshold: float):
         for batch in batches:
             rows = []
             for id_, label, copies, vector in zip(batch["id"], batch["label"], batch["copies"], batch["vector"]):
-                vector = unit(vector)
-                if vector is not None:
-                    filters = passed_filters(vector, directions, threshold)
+                direction = unit(vector)
+                if direction is not None:
                     # the size is part of the place, since only vectors of one size compare
-                    rows.append((id_, label, copies, len(vector), vector.tobytes(), filters))
+                    rows.append((id_, label, copies, len(vector), np.asarray(vector).tobytes(),
+                                 passed_filters(direction, directions, threshold)))
             yield pd.DataFrame(rows, columns=["id", "label", "copies", "size", "vector", "filters"])
 
     return decode
 
 
-def _first_shared(a: list, b: list, i: np.ndarray, j: np.ndarray, here: int) -> np.ndarray:
-    """Whether ``here`` is the first filter that rows i of a and j of b share; each pair counts only there."""
-    rows_a, at_a = np.unique(i, return_inverse=True)
-    rows_b, at_b = np.unique(j, return_inverse=True)
-    earlier = [[f[: np.searchsorted(f, here)] for f in (side[k] for k in rows)] for side, rows in ((a, rows_a), (b, rows_b))]
+def _first_shared(sides: tuple[np.ndarray, np.ndarray], pairs: tuple[np.ndarray, np.ndarray], here: int, code: tuple) -> np.ndarray:
+    """Whether ``here`` is the first filter that the vectors of each pair share; a pair counts only there."""
+    rows, at = zip(*(np.unique(k, return_inverse=True) for k in pairs))
+    earlier = [[f[: np.searchsorted(f, here)] for f in (passed_filters(side[k], *code) for k in which)]
+               for side, which in zip(sides, rows)]
     known = np.unique(np.concatenate([f for side in earlier for f in side]))
     if not len(known):
-        return np.ones(len(i), bool)
+        return np.ones(len(at[0]), bool)
     held = [np.zeros((len(side), len(known)), np.float32) for side in earlier]
     for matrix, side in zip(held, earlier):
         for k, filters in enumerate(side):
             matrix[k, np.searchsorted(known, filters)] = 1
-    return (held[0] @ held[1].T)[at_a, at_b] == 0
+    return (held[0] @ held[1].T)[at[0], at[1]] == 0
 
 
-def _verify(similarity: float):
+def _verify(similarity: float, directions: int, threshold: float):
     """Compare the vectors of two blocks under one filter; emit each one's links and how it hangs together with others."""
 
+    def read(rows: list, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        kind = np.float32 if len(rows[0]["vector"]) == 4 * size else np.float64
+        return (np.array([r["id"] for r in rows]), np.array([r["copies"] for r in rows]),
+                np.stack([unit(np.frombuffer(r["vector"], kind)) for r in rows]))
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for here, same, a, b in zip(batch["filter"], batch["same"], batch["a"], batch["b"]):
-                read = lambda rows: (np.array([r["id"] for r in rows]), np.array([r["copies"] for r in rows]),
-                                     np.stack([np.frombuffer(r["vector"]) for r in rows]), [r["filters"] for r in rows])
-                ids_a, copies_a, vectors_a, filters_a = read(a)
-                ids_b, copies_b, vectors_b, filters_b = read(b)
+            for here, size, a, b in zip(batch["filter"], batch["size"], batch["a"], batch["b"]):
+                same = b is None
+                ids_a, copies_a, vectors_a = read(a, size)
+                ids_b, copies_b, vectors_b = (ids_a, copies_a, vectors_a) if same else read(b, size)
                 close = vectors_a @ vectors_b.T >= similarity
                 if same:
                     close = np.triu(close, 1)
                 i, j = np.nonzero(close)
                 if not len(i):
                     continue
-                new = _first_shared(filters_a, filters_b, i, j, here)
+                new = _first_shared((vectors_a, vectors_b), (i, j), here, (directions, threshold))
                 links_a = np.bincount(i[new], copies_b[j[new]], len(ids_a))
                 links_b = np.bincount(j[new], copies_a[i[new]], len(ids_b))
                 label = spanning_labels(i, j if same else j + len(ids_a), len(ids_a) if same else len(ids_a) + len(ids_b))
@@ -166,16 +170,19 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                                      f"id bigint, label {label_type}, copies bigint, size int, vector binary, filters array<bigint>"),
                    "coded-vectors")
     place = ["label", "size", "filter"]
-    met = coded.select("*", F.explode("filters").alias("filter"))
-    sizes = met.groupBy(*place).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = (met.join(sizes, place)
-              .groupBy(*place, F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / block_rows)).alias("block"))
-              .agg(F.collect_list(F.struct("id", "copies", "vector", "filters")).alias("a")))
-    blocks = staged(blocks, "filter-blocks")
-    alone = blocks.select("filter", F.lit(True).alias("same"), "a", F.col("a").alias("b"))
-    other = blocks.select(*place, F.col("block").alias("next"), F.col("a").alias("b"))
-    crossed = blocks.join(other, place).where("block < next").select("filter", F.lit(False).alias("same"), "a", "b")
-    links = staged(alone.unionByName(crossed).mapInPandas(_verify(similarity), "u bigint, v bigint, n bigint"), "vector-links")
+    passed = coded.select("label", "size", F.explode("filters").alias("filter"))
+    # filters that many vectors pass are cut into blocks, and the blocks compared pair by pair
+    crowded = staged(passed.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")).where("blocks > 1"),
+                     "crowded-filters")
+    met = coded.select("id", "copies", "vector", "label", "size", F.explode("filters").alias("filter")).join(crowded, place, "left")
+    blocks = met.groupBy(*place, "blocks", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).alias("block")).agg(
+        F.collect_list(F.struct("id", "copies", "vector")).alias("a"))
+    alone = blocks.where(F.size("a") > 1).select("filter", "size", "a", F.lit(None).cast(blocks.schema["a"].dataType).alias("b"))
+    cut = blocks.where("blocks > 1")
+    other = cut.select(*place, F.col("block").alias("next"), F.col("a").alias("b"))
+    crossed = cut.join(other, place).where("block < next").select("filter", "size", "a", "b")
+    links = staged(alone.unionByName(crossed).mapInPandas(_verify(similarity, directions, threshold),
+                                                          "u bigint, v bigint, n bigint"), "vector-links")
     counts = links.groupBy(F.col("u").alias("id")).agg(F.sum("n").alias("n"))
     components = edge_components(links.select("u", "v")).toDF("id", "component")
     valid = coded.select("id", F.lit(True).alias("valid"))

@@ -72,7 +72,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count, digest of the token ids, and digest of what they decode to, for every document."""
     ranks = byte_bpe.rank_file(tokenizer_dir)
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    coded = byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks, decoded="decoded")
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

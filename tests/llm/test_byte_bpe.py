@@ -50,11 +50,11 @@ def test_pieces_cover_the_text():
 def test_round_trip_and_offsets(spark, ranks):
     rows = [(i, t, "kept") for i, t in enumerate([*TEXTS, None])]
     docs = spark.createDataFrame(rows, "doc_id INT, text STRING, encoded STRING").repartition(3)
-    got = decode_ids(encode_texts(docs, ranks), ranks).collect()
+    got = decode_ids(encode_texts(docs, ranks, decoded="same_pass"), ranks).collect()
     assert len(got) == len(rows)
     for r in got:
         whole = (r.text or "").encode()
-        assert bytes(r.decoded) == whole and r.encoded == "kept" and len(r.ids) == len(r.ends)
+        assert bytes(r.decoded) == bytes(r.same_pass) == whole and r.encoded == "kept" and len(r.ids) == len(r.ends)
         assert (r.ends[-1] if r.ends else 0) == len(whole)
 
 
