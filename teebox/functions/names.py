@@ -36,8 +36,8 @@ def strip_withdrawn(text: Column) -> Column:
 
 
 def trim_ws(text: Column) -> Column:
-    """Trim leading and trailing white space of any kind (newlines included)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Trim leading and trailing white space of any kind (newlines and Unicode spaces included)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def person_key(text: Column) -> Column:

@@ -15,5 +15,9 @@ def parse_feed_time(text: Column) -> Column:
     taken as UTC whatever the session time zone; anything else gives null.
     """
     iso = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    # ISO 8601 lets seconds go, and the colon or the minutes of an offset
+    iso = F.regexp_replace(iso, r"^([^T]+T\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
+    iso = F.regexp_replace(iso, r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+    iso = F.regexp_replace(iso, r"(T[^+-]*[+-]\d{2})$", "$1:00")
     with_zone = F.when(iso.rlike(r"(Z|[+-]\d{2}:\d{2})$"), iso).otherwise(F.concat(iso, F.lit("Z")))
     return F.try_to_timestamp(with_zone, F.lit(_ISO_PATTERN))

@@ -12,10 +12,21 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path. Every other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for either a folder or a single file.
 
@@ -47,11 +58,8 @@ class TournamentTable:
         return f"{self.root}/manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(
-                "tournament_id BIGINT, batch BIGINT, attempt STRING, committed_at TIMESTAMP").parquet(self.manifest_path)
-        except Exception:
-            return None
+        return read_if_written(self.spark, "tournament_id BIGINT, batch BIGINT, attempt STRING, committed_at TIMESTAMP",
+                               self.manifest_path)
 
     def current_writes(self, before_batch: int | None = None) -> DataFrame | None:
         """(tournament_id, batch, attempt) of each tournament's latest committed write."""
@@ -105,11 +113,8 @@ class AppendTable:
             .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
 
     def read(self, schema: str, before_batch: int | None = None) -> DataFrame:
-        try:
-            manifest = self.spark.read.schema("batch BIGINT, attempt STRING, committed_at TIMESTAMP").parquet(
-                f"{self.root}/manifest")
-            manifest.limit(1).collect()
-        except Exception:
+        manifest = read_if_written(self.spark, "batch BIGINT, attempt STRING, committed_at TIMESTAMP", f"{self.root}/manifest")
+        if manifest is None:
             return self.spark.createDataFrame([], schema)
         if before_batch is not None:
             manifest = manifest.where(F.col("batch") < before_batch)
