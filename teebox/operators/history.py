@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teebox.functions.names import email_key
 from teebox.functions.scores import parse_signed_int
+from teebox.operators.intake import GOLFERS, distinct_submissions
 from teebox.operators.reports import pool_sizes
 from teebox.operators.roster import field_keys
 
@@ -35,6 +36,26 @@ def entrant_history(tiebreaks: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def entry_history_by_email(intake: DataFrame, submissions: DataFrame, paid: DataFrame, standings: DataFrame,
+                           tournaments: DataFrame) -> DataFrame:
+    """Every submission of each email (trimmed, lower-cased), numbered in time order, with what became of it.
+
+    Rejected rows show the picks as they were entered and have no payment or place.
+    """
+    keyed = intake.withColumn("entrant", email_key(F.col("email"))).where(F.col("entrant").isNotNull())
+    in_time = Window.partitionBy("entrant").orderBy("submitted_at", "entry_id")
+    rows = keyed.withColumn("entry_no", F.row_number().over(in_time).cast("bigint")).drop("paid")
+    entered = distinct_submissions(submissions).select(F.col("submission_id").alias("entry_id"),
+                                                       F.array(*GOLFERS).alias("_entered"))
+    info = tournaments.select("tournament_id", F.col("name").alias("tournament_name"), "season")
+    return (rows.join(entered, "entry_id")
+            .join(paid.select("entry_id", "paid"), "entry_id", "left")
+            .join(standings.select("entry_id", "total", "position"), "entry_id", "left")
+            .join(info, "tournament_id", "left")
+            .select("entrant", "entry_no", "entry_id", "tournament_id", "tournament_name", "season", "submitted_at",
+                    "accepted", "reason", "name", F.coalesce("picks", "_entered").alias("picks"), "paid", "total", "position"))
+
+
 def player_season_summary(latest: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Each player's season from the latest feed rows."""
     joined = latest.join(tournaments.select("tournament_id", "season"), "tournament_id")

@@ -12,22 +12,3 @@ def chosen_tournaments(spark: SparkSession, tournaments: DataFrame, ids: list[in
     if ids is not None:
         return spark.createDataFrame([(int(i),) for i in ids], "tournament_id BIGINT")
     return tournaments.where(F.col("season") < before_season).select("tournament_id")
-
-
-def without_tournaments(df: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose tournament is not chosen; all other rows kept as they are, repeats included."""
-    return df.join(chosen, "tournament_id", "left_anti").select(*df.columns)
-
-
-def reset_tables(tables: dict[str, DataFrame], chosen: DataFrame, out_root: str) -> dict[str, str]:
-    """Write each table without the chosen tournaments, partitioned by tournament, under ``out_root``.
-
-    A new folder per table is written (never the folder being read); readers
-    switch to it once it is complete.
-    """
-    written = {}
-    for name, df in tables.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        without_tournaments(df, chosen).write.mode("errorifexists").partitionBy("tournament_id").parquet(path)
-        written[name] = path
-    return written

@@ -77,3 +77,29 @@ def reconcile_names(names: DataFrame, field: DataFrame) -> DataFrame:
     """Board keys without a field player and field keys without a board row."""
     board = names.where(F.col("key").isNotNull()).select("tournament_id", "key", F.col("player").alias("spelling"))
     return one_sided(board, field_keys(field).where(F.col("key").isNotNull()), "board_only", "field_only")
+
+
+def suggest_aliases(names: DataFrame, field: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each board spelling that its field lacks, the likeliest field spelling that the board lacks.
+
+    Only names of the same tournament that match nothing there are compared,
+    so the pairs stay few. Of a name's candidates the one with the fewest edits
+    wins, then the one met in the most tournaments, then the smallest key.
+    """
+    board = names.select("tournament_id", match_key(F.col("clean")).alias("key"), F.col("clean").alias("spelling")).where(
+        F.col("key") != "")
+    unmatched = one_sided(board, field_keys(field).where(F.col("key") != ""), "board", "field")
+    left = unmatched.where(F.col("side") == "board").drop("side")
+    right = unmatched.where(F.col("side") == "field").select(
+        "tournament_id", F.col("key").alias("field_key"), F.col("spelling").alias("field_spelling"))
+    pairs = left.join(right, "tournament_id").groupBy("key", "field_key").agg(F.count(F.lit(1)).alias("tournaments"))
+    best = pairs.groupBy("key").agg(F.min(F.struct(
+        F.levenshtein("key", "field_key").alias("distance"), (-F.col("tournaments")).alias("_less"), "field_key")).alias("_b"))
+    spellings = left.groupBy("key").agg(F.min("spelling").alias("alias"))
+    targets = right.groupBy("field_key").agg(F.min("field_spelling").alias("canonical"))
+    known = aliases.select(match_key(F.col("alias")).alias("key"), match_key(F.col("canonical")).alias("field_key"),
+                           F.lit(True).alias("_known")).distinct()
+    return (best.select("key", "_b.distance", (-F.col("_b._less")).alias("tournaments"), "_b.field_key")
+            .join(spellings, "key").join(targets, "field_key").join(known, ["key", "field_key"], "left")
+            .select("key", "alias", "canonical", "distance", "tournaments",
+                    F.coalesce("_known", F.lit(False)).alias("known")))

@@ -13,6 +13,9 @@ from teebox.rules import FEED_RULES, Rules
 
 TOURNAMENT = ["tournament_id"]
 
+# Consecutive entry ids that are numbered together.
+ID_BLOCK = 65536
+
 
 def _sum_ints(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
@@ -89,15 +92,21 @@ def standings_wide(standings: DataFrame) -> DataFrame:
     """Six player and score pairs per entry, with row_ord by total then entry_id.
 
     row_ord = (entries with a smaller total) + order of entry_id among equal
-    totals, so no window spans a whole pool.
+    totals. Entries with equal totals are numbered within blocks of ids, and the
+    counts of earlier blocks are added, so one window holds one block at most.
     """
-    w = Window.partitionBy("tournament_id", "total").orderBy("entry_id")
+    block = ["tournament_id", "position", "_block"]
+    blocked = standings.withColumn("_block", F.floor(F.col("entry_id") / ID_BLOCK))
+    earlier = Window.partitionBy("tournament_id", "position").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocked.groupBy(*block).agg(F.count(F.lit(1)).alias("_n")).select(
+        *block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    w = Window.partitionBy(*block).orderBy("entry_id")
     pairs = []
     for i in range(1, 7):
         pairs += [F.col("picks")[i - 1]["player"].alias(f"golfer{i}"), F.col("picks")[i - 1]["score"].alias(f"score{i}")]
-    return standings.select(
+    return blocked.join(counts, block).select(
         "tournament_id",
-        (F.col("position") - 1 + F.row_number().over(w)).cast("int").alias("row_ord"),
+        (F.col("position") - 1 + F.col("_before") + F.row_number().over(w)).cast("int").alias("row_ord"),
         "entry_id", "name", *pairs, "birdies",
         F.col("total").alias("raw_total"), F.col("position").alias("pos"),
     )

@@ -1,14 +1,16 @@
 """The chain of intermediate results shared by the pool jobs.
 
-``Pool`` holds lazy DataFrames only; nothing is collected or cached, so each
-job's plan is one Catalyst plan from the landed tables to its result.
+Nothing is collected or cached: results that several steps read are written once
+to the shared work folder, everything else stays lazy.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from teebox.operators import board as B
 from teebox.operators import field as FL
@@ -18,16 +20,17 @@ from teebox.rules import FEED_RULES, PAGE_RULES, Rules
 from teebox.sources.pages import latest_page_board
 from teebox.sources.payloads import read_feed_payloads
 from teebox.sources.tables import Tables
-from teebox.session import ensure_checkpoint_dir
+from teebox.staging import staged
 
 
 class Pool:
     """Lazy intermediate results of the pool jobs over one folder of landed tables.
 
     Results that several later steps read (the feed table, the board, the
-    per-tournament score and field maps, the scored entries) are written once
-    as reliable checkpoints in the shared checkpoint folder, so each is computed
-    once and the lineage that a lost executor would replay stays short.
+    per-tournament score and field maps, the scored entries) are written once to
+    the shared work folder and read back, so each is computed once, the lineage
+    that a lost executor would replay stays short, and the planner knows each
+    table's true size: entries meet a small score map without being shuffled.
     Set ``materialize=False`` to keep everything in one plan.
     """
 
@@ -36,12 +39,23 @@ class Pool:
         self.tables = Tables(spark, base_dir)
         self.rules = rules
         self.materialize = materialize
-        if materialize:
-            ensure_checkpoint_dir(spark)
 
     def stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a checkpoint and continue from it (when materializing)."""
-        return df.checkpoint(eager=True) if self.materialize else df
+        """Write ``df`` to the shared work folder and continue from what was written (when materializing)."""
+        return staged(df, "pool") if self.materialize else df
+
+    def keep_intake(self) -> Pool:
+        """Write the intake result, for jobs that read entries more than once; submissions are then read once."""
+        self.intake = self.stage(self.intake)
+        return self
+
+    def as_of(self, moment: datetime) -> Pool:
+        """Only what had arrived by ``moment``: payloads, overrides and submissions."""
+        at = F.lit(moment).cast("timestamp")
+        self.tables.feed_snapshots = self.tables.feed_snapshots.where(F.col("fetched_at") <= at)
+        self.tables.overrides = self.tables.overrides.where(F.col("entered_at") <= at)
+        self.tables.submissions = self.tables.submissions.where(F.col("submitted_at") <= at)
+        return self
 
     # feed side
     @cached_property

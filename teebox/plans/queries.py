@@ -22,6 +22,7 @@ from teebox.operators import schedule as SC
 from teebox.operators import timeline as TL
 from teebox.operators import scoring as S
 from teebox.functions.names import full_name, match_key, remove_markers, strip_withdrawn
+from teebox.plans import publish as PB
 from teebox.plans.pool import PagePool, Pool
 from teebox.sources import pages as PG
 from teebox.sources.payloads import read_entry_list_payloads as _read_entry_lists
@@ -142,27 +143,33 @@ def unmatched_picks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def champions(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base)
+    p = Pool(spark, base).keep_intake()
     return H.champions(p.tiebreaks, p.standings, p.entries, p.tables.tournaments)
 
 
 def entrant_history(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base)
+    p = Pool(spark, base).keep_intake()
     return H.entrant_history(p.tiebreaks, p.entries)
 
 
+def entry_history_by_email(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base).keep_intake()
+    return H.entry_history_by_email(p.intake, p.tables.submissions, RP.mark_paid(p.entries, p.tables.payments), p.standings,
+                                    p.tables.tournaments)
+
+
 def tournament_summary(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base)
+    p = Pool(spark, base).keep_intake()
     return H.tournament_summary(p.tables.tournaments, p.field, p.intake, p.cut, p.standings)
 
 
 # ownership, payments and reports
 def player_ownership(spark: SparkSession, base: str) -> DataFrame:
-    return RP.player_ownership(Pool(spark, base).entries)
+    return RP.player_ownership(Pool(spark, base).keep_intake().entries)
 
 
 def scoreboard_report(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base)
+    p = Pool(spark, base).keep_intake()
     return RP.scoreboard_report(p.board, p.entries)
 
 
@@ -171,17 +178,20 @@ def scoreboard_search(spark: SparkSession, base: str, text: str = "son") -> Data
 
 
 def ownership_vs_result(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base)
+    p = Pool(spark, base).keep_intake()
     return RP.ownership_vs_result(p.scores, p.entries)
 
 
-def mark_paid(spark: SparkSession, base: str) -> DataFrame:
+def mark_paid(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Stored entries below ``root`` with their paid flags brought up to date."""
     p = Pool(spark, base)
-    return RP.mark_paid(p.entries, p.tables.payments).select("tournament_id", "entry_id", "name", "paid")
+    store = PB.Store(spark, root)
+    store.seed("entries", p.entries)
+    return PB.update_paid_flags(store, p.tables.payments).select("tournament_id", "entry_id", "name", "paid")
 
 
 def entry_report(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base)
+    p = Pool(spark, base).keep_intake()
     return RP.entry_report(p.entries, p.tables.payments)
 
 
@@ -236,6 +246,11 @@ def field_rank_vs_finish(spark: SparkSession, base: str) -> DataFrame:
     return H.field_rank_vs_finish(p.field, p.names, p.board, p.latest)
 
 
+def suggest_aliases(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    return RO.suggest_aliases(p.names, p.field, p.tables.aliases)
+
+
 def player_season_summary(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
     return H.player_season_summary(p.latest, p.tables.tournaments)
@@ -371,15 +386,36 @@ def throttle_snapshots(spark: SparkSession, base: str, gap_seconds: int = 60) ->
 def position_changes(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
     kept = p.stage(R.throttle_snapshots(p.tables.feed_snapshots).where("kept"))
-    standings = TL.standings_as_of(p.feed_rows, kept, p.tables.overrides, p.tables.aliases, p.entries, p.rules, p.stage)
-    return TL.position_changes(standings)
+    entries = p.stage(p.entries)
+    standings = TL.standings_as_of(p.feed_rows, kept, p.tables.overrides, p.tables.aliases, entries, p.rules, p.stage)
+    return TL.position_changes(p.stage(standings), entries, kept)
+
+
+def standings_as_of(spark: SparkSession, base: str, as_of: datetime = DEFAULT_REFRESH_AS_OF) -> DataFrame:
+    """Standings from what had arrived by a moment, with the time of the last feed refresh before it."""
+    p = Pool(spark, base).as_of(as_of)
+    refreshed = R.last_refresh(p.standings.select("tournament_id").distinct(), p.tables.feed_snapshots)
+    return p.standings.join(refreshed.withColumnRenamed("last_refreshed_at", "refreshed_at"), "tournament_id")
+
+
+def feed_page_differences(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    payloads = R.usable_payloads(p.tables.feed_snapshots).select("tournament_id", "fetched_at")
+    page_rows = PG.page_board(p.tables.board_pages).drop("pos_num").withColumn("player_id", F.lit(None).cast("bigint"))
+    return TL.feed_page_differences(p.stage(page_rows), payloads, p.stage(p.feed_rows), p.tables.overrides, p.tables.aliases,
+                                    p.stage)
+
 
+# stored pool tables
+publish_pools = PB.publish_pools
+set_up_tournaments = PB.set_up_tournaments
 
-def reset_tournaments(spark: SparkSession, base: str, tournament_ids: list[int] | None = None) -> DataFrame:
-    """Submissions left after emptying the chosen tournaments (default: seasons before 2020).
 
-    Payments and overrides are cut the same way by :func:`teebox.operators.reset.reset_tables`.
-    """
+def reset_tournaments(spark: SparkSession, base: str, tournament_ids: list[int] | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Empty the chosen tournaments (default: seasons before 2020); returns the stored submissions that are left."""
     p = Pool(spark, base)
-    chosen = RS.chosen_tournaments(spark, p.tables.tournaments, tournament_ids, DEFAULT_RESET_BEFORE_SEASON)
-    return RS.without_tournaments(p.tables.submissions, chosen)
+    store = PB.Store(spark, root)
+    PB.reset_tournaments(store, p, RS.chosen_tournaments(spark, p.tables.tournaments, tournament_ids,
+                                                         DEFAULT_RESET_BEFORE_SEASON))
+    return store.read("submissions")

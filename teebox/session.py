@@ -70,12 +70,6 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_root(spark), *parts)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared work folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), "lineage"))
-
-
 def use_utc(spark: SparkSession) -> None:
     """Landed timestamps are UTC instants; show and parse them in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

@@ -2,53 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from teebox.functions.times import parse_feed_time
 
-# One leaderboard element as the feed sends it. total_to_par is read as text,
-# which also keeps a JSON number as its decimal text.
-FEED_ELEMENT = T.StructType([
-    T.StructField("position", T.IntegerType()),
-    T.StructField("player_id", T.LongType()),
-    T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("holes_played", T.IntegerType()),
-    T.StructField("current_round", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("strokes", T.IntegerType()),
-    T.StructField("updated", T.StringType()),
-    T.StructField("prize_money", T.StringType()),
-    T.StructField("ranking_points", T.StringType()),
-    T.StructField("total_to_par", T.StringType()),
-])
-
-FEED_PAYLOAD = T.StructType([
-    T.StructField("results", T.StructType([
-        T.StructField("leaderboard", T.ArrayType(FEED_ELEMENT)),
-    ])),
-])
-
-ROSTER_ELEMENT = T.StructType([
-    T.StructField("player_id", T.LongType()),
-    T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()),
-    T.StructField("country", T.StringType()),
-])
-
-ROSTER_PAYLOAD = T.StructType([
-    T.StructField("results", T.StructType([
-        T.StructField("tournament", T.StructType([
-            T.StructField("id", T.LongType()),
-            T.StructField("name", T.StringType()),
-            T.StructField("course", T.StringType()),
-        ])),
-        T.StructField("entry_list", T.ArrayType(ROSTER_ELEMENT)),
-    ])),
-])
+# Fields of one leaderboard element and of one listed player. Text is read as a
+# variant, which still knows whether the payload held text, a number or something else.
+FEED_ELEMENT = (
+    "position INT, player_id BIGINT, first_name VARIANT, last_name VARIANT, country VARIANT, holes_played INT, "
+    "current_round INT, status VARIANT, strokes INT, updated VARIANT, prize_money VARIANT, ranking_points VARIANT, "
+    "total_to_par VARIANT"
+)
+ROSTER_ELEMENT = "player_id BIGINT, first_name VARIANT, last_name VARIANT, country VARIANT"
 
 FEED_COLUMNS = [
     "position", "player_id", "first_name", "last_name", "country", "holes_played", "current_round",
@@ -56,17 +22,54 @@ FEED_COLUMNS = [
 ]
 
 
+def _text(value: Column) -> Column:
+    """A JSON text as it is; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _text_or_number(value: Column) -> Column:
+    """A JSON text as it is, a JSON number as its decimal text; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"), value.cast("string"))
+
+
+def _results(body: Column, fields: str) -> Column:
+    """The payload's ``results``, null unless the whole body is one valid JSON document.
+
+    The body is parsed inside an outer document whose last field is only
+    reached when nothing but white space follows the body.
+    """
+    outer = F.from_json(F.concat(F.lit('{"payload":'), body, F.lit(',"complete":true}')),
+                        f"payload STRUCT<results: STRUCT<{fields}>>, complete BOOLEAN", {"allowSingleQuotes": "false"})
+    return F.when(outer["complete"], outer["payload"]["results"])
+
+
+def _elements(array: Column, element: str) -> Column:
+    """Array elements, each parsed on its own: one that isn't an object has only null fields."""
+    kinds = dict(field.split() for field in element.split(", "))
+    parsed = F.transform(array, lambda e: F.from_json(F.when(e.startswith("{"), e), element))
+
+    def typed(e: Column) -> Column:
+        fields = []
+        for name, kind in kinds.items():
+            value = e[name]
+            if kind == "VARIANT":
+                value = _text_or_number(value) if name == "total_to_par" else _text(value)
+            fields.append(value.alias(name))
+        return F.struct(*fields)
+
+    return F.transform(parsed, typed)
+
+
 def parse_feed(snapshots: DataFrame) -> DataFrame:
     """Snapshots with ``leaderboard`` (null when the payload is unusable) and ``usable``.
 
     Usable means valid JSON with an array at results.leaderboard. Each element
     field is read by name; a missing field or a wrong type gives null.
     """
-    parsed = snapshots.withColumn("_doc", F.from_json("body", FEED_PAYLOAD, {"mode": "PERMISSIVE"}))
-    board = F.col("_doc.results.leaderboard")
-    return parsed.select(
+    board = _results(F.col("body"), "leaderboard: ARRAY<STRING>")["leaderboard"]
+    return snapshots.select(
         *[c for c in snapshots.columns if c != "body"],
-        board.alias("leaderboard"),
+        _elements(board, FEED_ELEMENT).alias("leaderboard"),
         board.isNotNull().alias("usable"),
     )
 
@@ -105,14 +108,14 @@ def unusable_feed_counts(snapshots: DataFrame) -> DataFrame:
 
 def parse_entry_lists(payloads: DataFrame) -> DataFrame:
     """Entry-list payloads with ``entry_list`` (null when unusable) and tournament details."""
-    parsed = payloads.withColumn("_doc", F.from_json("body", ROSTER_PAYLOAD, {"mode": "PERMISSIVE"}))
-    lst = F.col("_doc.results.entry_list")
-    return parsed.select(
+    results = _results(F.col("body"), "tournament: STRUCT<name: VARIANT, course: VARIANT>, entry_list: ARRAY<STRING>")
+    listed = results["entry_list"]
+    return payloads.select(
         *[c for c in payloads.columns if c != "body"],
-        lst.alias("entry_list"),
-        lst.isNotNull().alias("usable"),
-        F.col("_doc.results.tournament.name").alias("tournament_name"),
-        F.col("_doc.results.tournament.course").alias("course"),
+        _elements(listed, ROSTER_ELEMENT).alias("entry_list"),
+        listed.isNotNull().alias("usable"),
+        _text(results["tournament"]["name"]).alias("tournament_name"),
+        _text(results["tournament"]["course"]).alias("course"),
     )
 
 

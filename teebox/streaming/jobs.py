@@ -24,6 +24,7 @@ from teebox.operators.refresh import THROTTLE_SCHEMA, throttle_scanner
 from teebox.operators.reports import percent_label
 from teebox.rules import FEED_RULES, Rules
 from teebox.session import work_dir
+from teebox.staging import staged
 from teebox.functions.times import parse_feed_time
 from teebox.sources.payloads import FEED_COLUMNS, parse_feed
 from teebox.sources.tables import SCHEMAS
@@ -37,6 +38,9 @@ FEED_TABLE_SCHEMA = (
 INTAKE_SCHEMA = ("tournament_id BIGINT, entry_id BIGINT, submitted_at TIMESTAMP, accepted BOOLEAN, reason STRING, "
                  "name STRING, email STRING, picks ARRAY<STRING>, birdies INT, paid BOOLEAN")
 STANDINGS_COLUMNS = ["tournament_id", "entry_id", "name", "picks", "birdies", "total", "position"]
+STANDINGS_SCHEMA = ("tournament_id BIGINT, entry_id BIGINT, name STRING, "
+                    "picks ARRAY<STRUCT<slot: INT, player: STRING, score: INT, matched: BOOLEAN>>, birdies INT, "
+                    "total BIGINT, position BIGINT")
 
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
@@ -72,7 +76,7 @@ def batch_feed_rows(batch: DataFrame) -> DataFrame:
 def upsert_feed(feed_table: TournamentTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge a micro-batch of payloads into the feed table; returns the touched tournaments."""
     rows = batch_feed_rows(batch)
-    touched = rows.select("tournament_id").distinct().checkpoint(eager=True)
+    touched = staged(rows.select("tournament_id").distinct(), "touched")
     previous = feed_table.read(FEED_TABLE_COLUMNS, before_batch=batch_id)
     fresh = B.latest_feed_rows(rows).select(*FEED_TABLE_COLUMNS)
     if previous is not None:
@@ -96,44 +100,71 @@ def live_feed_upsert(spark: SparkSession, snapshots_path: str, max_files: int |
     return current if current is not None else spark.createDataFrame([], FEED_TABLE_SCHEMA)
 
 
+def _row_digests(df: DataFrame, name: str) -> DataFrame:
+    """One text per tournament that changes when its rows do, whatever their order."""
+    hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return df.groupBy("tournament_id").agg(F.concat_ws("/", F.count(F.lit(1)), hashes).alias(name))
+
+
+def input_digests(tournaments: DataFrame, entries: DataFrame, overrides: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(tournament_id, inputs): a digest of everything but the feed that a tournament's standings depend on.
+
+    Covers ``tournaments`` and every tournament with entries or overrides.
+    """
+    spellings = aliases.agg(F.concat_ws("/", F.count(F.lit(1)), F.sum(
+        F.xxhash64(*aliases.columns).cast("decimal(38,0)")))).first()[0]
+    known = tournaments.select("tournament_id", F.lit(None).cast("string").alias("entries"),
+                               F.lit(None).cast("string").alias("overrides"))
+    parts = known.unionByName(_row_digests(entries, "entries"), allowMissingColumns=True).unionByName(
+        _row_digests(overrides, "overrides"), allowMissingColumns=True)
+    return parts.groupBy("tournament_id").agg(
+        F.concat_ws(" ", F.lit(spellings), F.coalesce(F.max("entries"), F.lit("-")),
+                    F.coalesce(F.max("overrides"), F.lit("-"))).alias("inputs"))
+
+
 def live_standings_stream(spark: SparkSession, snapshots_path: str, entries: DataFrame, overrides: DataFrame,
                           aliases: DataFrame, rules: Rules = FEED_RULES, max_files: int | None = None) -> DataFrame:
     """Keep the scores and standings tables current as feed payloads stream in.
 
     Each micro-batch upserts the feed table, then rebuilds the board, scores
     and standings of only the tournaments it touched and replaces those
-    tournaments in the scores and standings tables.
+    tournaments in the scores and standings tables. Once all payloads are
+    consumed, tournaments whose entries, overrides or aliases differ from those
+    that their standings were computed from are rebuilt as well.
     """
     root = job_root(spark, "live_standings_stream", snapshots_path)
-    feed_table = TournamentTable(spark, f"{root}/feed")
-    scores_table = TournamentTable(spark, f"{root}/scores")
-    standings_table = TournamentTable(spark, f"{root}/standings")
+    feed_table, scores_table, standings_table, inputs_table = (
+        TournamentTable(spark, f"{root}/{name}") for name in ("feed", "scores", "standings", "inputs"))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_feed(feed_table, batch, batch_id)
-        # tournaments whose board so far holds only hand-entered rows are scored once as well
-        written = scores_table.current_writes(before_batch=batch_id)
-        pending = overrides.select("tournament_id").distinct()
-        if written is not None:
-            pending = pending.join(written, "tournament_id", "left_anti")
-        touched = touched.unionByName(pending).distinct().checkpoint(eager=True)
-        feed = feed_table.read(FEED_TABLE_COLUMNS).join(touched, "tournament_id", "left_semi")
-        board = B.current_board(feed, overrides.join(touched, "tournament_id", "left_semi")).checkpoint(eager=True)
+    def rebuild(touched: DataFrame, batch_id: int) -> None:
+        def of_touched(df: DataFrame) -> DataFrame:
+            return df.join(touched, "tournament_id", "left_semi")
+
+        feed = feed_table.read(FEED_TABLE_COLUMNS)
+        feed = feed if feed is not None else spark.createDataFrame([], FEED_TABLE_SCHEMA)
+        board = staged(B.current_board(of_touched(feed), of_touched(overrides)), "board")
         cut = B.cut_line(board, rules)
-        scores = B.adjusted_scores(board, aliases, rules, cut=cut).checkpoint(eager=True)
-        lookup = B.score_lookup(scores, cut)
-        standings = S.pool_standings(entries.join(touched, "tournament_id", "left_semi"), lookup, rules)
+        scores = staged(B.adjusted_scores(board, aliases, rules, cut=cut), "scores")
+        standings = S.pool_standings(of_touched(entries), staged(B.score_lookup(scores, cut), "lookup"), rules)
         scores_table.write(scores, batch_id, touched)
         standings_table.write(standings.select(*STANDINGS_COLUMNS), batch_id, touched)
+        # last, so that an interrupted rebuild is done again
+        inputs_table.write(input_digests(touched, of_touched(entries), of_touched(overrides), aliases), batch_id, touched)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rebuild(upsert_feed(feed_table, batch, batch_id), batch_id)
 
     _run(read_landed_stream(spark, snapshots_path, "feed_snapshots", max_files).writeStream.foreachBatch(each),
          f"{root}/checkpoint")
+    done = inputs_table.read(["tournament_id", "inputs"])
+    done = done if done is not None else spark.createDataFrame([], "tournament_id BIGINT, inputs STRING")
+    now = input_digests(done, entries, overrides, aliases)
+    changed = staged(now.join(done, ["tournament_id", "inputs"], "left_anti").select("tournament_id"), "changed")
+    if not changed.isEmpty():
+        # numbered as the last batch: later than its writes, earlier than those of the next one
+        rebuild(changed, inputs_table.last_batch())
     current = standings_table.read(STANDINGS_COLUMNS)
-    if current is None:
-        return S.pool_standings(entries.limit(0), B.score_lookup(spark.createDataFrame(
-            [], "tournament_id BIGINT, key STRING, row_ord INT, score INT"), spark.createDataFrame(
-            [], "tournament_id BIGINT, has_cut BOOLEAN, penalty INT")), rules)
-    return current
+    return current if current is not None else spark.createDataFrame([], STANDINGS_SCHEMA)
 
 
 def _intake_stream(spark: SparkSession, submissions_path: str, field_lookup: DataFrame, tournaments: DataFrame,
@@ -151,9 +182,9 @@ def streaming_entry_intake(spark: SparkSession, submissions_path: str, field_loo
     quarantine_table = AppendTable(spark, f"{root}/quarantine")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.checkpoint(eager=True)
-        entries_table.write(staged.where("accepted"), batch_id)
-        quarantine_table.write(staged.where(~F.col("accepted")), batch_id)
+        landed = staged(batch, "intake")
+        entries_table.write(landed.where("accepted"), batch_id)
+        quarantine_table.write(landed.where(~F.col("accepted")), batch_id)
 
     _run(_intake_stream(spark, submissions_path, field_lookup, tournaments, rules, max_files)
          .writeStream.foreachBatch(each), f"{root}/checkpoint")
@@ -177,7 +208,7 @@ def streaming_ownership(spark: SparkSession, submissions_path: str, field_lookup
     counts = picks.unionByName(marks).groupBy("tournament_id", "kind", "player").agg(F.count(F.lit(1)).alias("n"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.checkpoint(eager=True)
+        updated = staged(batch, "ownership")
         touched = updated.select("tournament_id").distinct()
         previous = counts_table.read(["tournament_id", "kind", "player", "n"], before_batch=batch_id)
         merged = updated

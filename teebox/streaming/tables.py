@@ -8,6 +8,7 @@ be read, and readers only see folders whose manifest row was committed.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -15,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
@@ -41,13 +43,18 @@ class TournamentTable:
     """A table partitioned by tournament where each write replaces whole tournaments.
 
     Layout: ``root/data/batch=N/attempt=A/tournament_id=T/*.parquet`` plus an
-    append-only manifest ``root/manifest`` of (tournament_id, batch, attempt).
-    The current rows of a tournament are those of its latest committed write.
+    append-only manifest ``root/manifest`` with one row per tournament and write.
+    The current rows of a tournament are those of its latest committed write, and
+    only folders that hold current rows are listed and read. Folders that this
+    object wrote are removed once no batch that may still be replayed needs them.
     """
 
+    MANIFEST = "tournament_id BIGINT, batch BIGINT, attempt STRING, committed_at TIMESTAMP, schema STRING"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_folders: set[tuple[int, str]] = set()
 
     @property
     def data_path(self) -> str:
@@ -57,41 +64,69 @@ class TournamentTable:
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
-    def _manifest(self) -> DataFrame | None:
-        return read_if_written(self.spark, "tournament_id BIGINT, batch BIGINT, attempt STRING, committed_at TIMESTAMP",
-                               self.manifest_path)
-
     def current_writes(self, before_batch: int | None = None) -> DataFrame | None:
-        """(tournament_id, batch, attempt) of each tournament's latest committed write."""
-        manifest = self._manifest()
+        """(tournament_id, batch, attempt, schema) of each tournament's latest committed write."""
+        manifest = read_if_written(self.spark, self.MANIFEST, self.manifest_path)
         if manifest is None:
             return None
         if before_batch is not None:
             manifest = manifest.where(F.col("batch") < before_batch)
-        latest = manifest.groupBy("tournament_id").agg(F.max(F.struct("batch", "committed_at", "attempt")).alias("_w"))
-        return latest.select("tournament_id", F.col("_w.batch").alias("batch"), F.col("_w.attempt").alias("attempt"))
+        latest = manifest.groupBy("tournament_id").agg(
+            F.max(F.struct("batch", "committed_at", "attempt", "schema")).alias("_w"))
+        return latest.select("tournament_id", "_w.batch", "_w.attempt", "_w.schema")
+
+    def last_batch(self) -> int:
+        """The largest batch number written so far, or 0."""
+        writes = self.current_writes()
+        return 0 if writes is None else writes.agg(F.max("batch")).first()[0] or 0
 
     def read(self, columns: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame | None:
         """Current rows (as of writes before ``before_batch``), or None when nothing was written."""
         writes = self.current_writes(before_batch)
-        if writes is None:
+        # one row per write, not per tournament or file
+        folders = [] if writes is None else writes.select("batch", "attempt", "schema").distinct().collect()
+        if not folders:
             return None
-        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
-        data = data.withColumn("batch", F.col("batch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string")) \
-            .withColumn("tournament_id", F.col("tournament_id").cast("bigint"))
-        rows = data.join(writes, ["tournament_id", "batch", "attempt"], "left_semi").drop("batch", "attempt")
-        return rows.select(*columns) if columns else rows
+        schema = StructType.fromJson(json.loads(max(folders, key=lambda f: f.batch).schema))
+        stored = StructType([f for f in schema if f.name != "tournament_id"]).add("batch", "long").add(
+            "attempt", "string").add("tournament_id", "long")
+        data = self.spark.read.schema(stored).option("basePath", self.data_path).parquet(
+            *[self._folder(f.batch, f.attempt) for f in folders])
+        rows = data.join(writes, ["tournament_id", "batch", "attempt"], "left_semi")
+        return rows.select(*(columns or schema.names))
 
     def write(self, df: DataFrame, batch: int, tournaments: DataFrame) -> None:
         """Replace the rows of ``tournaments`` with ``df`` (which may hold no rows for some of them)."""
         attempt = "a" + uuid.uuid4().hex
-        folder = f"{self.data_path}/batch={batch}/attempt={attempt}"
-        df.write.mode("errorifexists").partitionBy("tournament_id").parquet(folder)
+        df.write.mode("errorifexists").partitionBy("tournament_id").parquet(self._folder(batch, attempt))
         committed = datetime.now(timezone.utc)
         (tournaments.select("tournament_id").distinct()
          .select("tournament_id", F.lit(batch).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"),
-                 F.lit(committed).cast("timestamp").alias("committed_at"))
+                 F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(df.schema.json()).alias("schema"))
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
+        self._own_folders.add((batch, attempt))
+        self._remove_replaced(batch)
+
+    def clear(self, tournaments: DataFrame, batch: int) -> None:
+        """Empty the given tournaments; the files of all others stay as they are."""
+        rows = self.read()
+        if rows is not None:
+            self.write(rows.limit(0), batch, tournaments)
+
+    def _folder(self, batch: int, attempt: str) -> str:
+        return f"{self.data_path}/batch={batch}/attempt={attempt}"
+
+    def _remove_replaced(self, batch: int) -> None:
+        """Remove own folders without current rows, now and for a replay of ``batch``."""
+        old = {f for f in self._own_folders if f[0] < batch}
+        if not old:
+            return
+        for writes in (self.current_writes(), self.current_writes(before_batch=batch)):
+            old -= {tuple(f) for f in writes.select("batch", "attempt").distinct().collect()}
+        for folder in old:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(*folder))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._own_folders -= old
 
 
 class AppendTable:
@@ -126,10 +161,3 @@ class AppendTable:
         names = [f.split()[0] for f in schema.split(",")]
         return rows.select(*[n.strip() for n in names])
 
-
-def clear_tournaments(table: TournamentTable, tournaments: DataFrame, batch: int) -> None:
-    """Empty the given tournaments of a tournament table; other tournaments' files stay as they are."""
-    schema = table.read()
-    if schema is None:
-        return
-    table.write(schema.limit(0), batch, tournaments)

@@ -56,3 +56,17 @@ def test_throttle_keeps_from_last_kept(spark):
     rows.append((200, 3, T0 + timedelta(seconds=62), "{}"))
     kept = R.throttle_snapshots(snapshots(spark, rows)).where("kept").orderBy("fetched_at").collect()
     assert [int((r.fetched_at - T0).total_seconds()) for r in kept] == [0, 61, 122]
+
+
+def test_only_whole_valid_payloads_count_and_odd_elements_lose_only_themselves(spark):
+    # deliberately odd payloads, made up for the test
+    whole = ('{"results": {"leaderboard": [7, null, {"player_id": 3, "first_name": 7, "last_name": {"x": 1}, "status": "active", '
+             '"total_to_par": true}, {"player_id": 4, "first_name": "7", "position": "1", "total_to_par": -5}]}}')
+    quoted = "{'results': {'leaderboard': [{'player_id': 1}]}}"
+    snaps = snapshots(spark, [(1, 1, T0, whole), (2, 1, T0, quoted), (3, 1, T0, payload([]) + " and more"),
+                              (4, 1, T0, " " + payload([]) + "\n"), (5, 1, T0, payload(None))])
+    rows = read_feed_payloads(snaps).orderBy("item_ord").collect()
+    assert [(r.item_ord, r.player_id, r.first_name, r.last_name, r.status, r.position, r.total_to_par) for r in rows] == [
+        (1, None, None, None, None, None, None), (2, None, None, None, None, None, None),
+        (3, 3, None, None, "active", None, None), (4, 4, "7", None, None, None, "-5")]
+    assert unusable_feed_counts(snaps).first().unusable == 3

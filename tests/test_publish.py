@@ -1,28 +1,68 @@
-"""Tables written per tournament replace only the tournaments of each write."""
+"""Stored pool tables: a run replaces only the tournaments it is about, and running twice changes nothing."""
 
 import os
 
-from teebox.plans.publish import publish_pool_tables, read_by_tournament, write_by_tournament
+import pytest
+
 from teebox.plans import queries as Q
-from teebox.streaming.tables import TournamentTable, clear_tournaments
-
-
-def test_publish_and_partial_replace(spark, data_dir, scratch):
-    base = os.path.join(data_dir, "sf0.001")
-    written = publish_pool_tables(spark, base, scratch)
-    standings = read_by_tournament(spark, written["standings"])
-    expected = Q.pool_standings(spark, base)
-    assert standings.select(*expected.columns).exceptAll(expected).count() == 0
-    assert standings.count() == expected.count()
-    tids = sorted(r[0] for r in expected.select("tournament_id").distinct().collect())
-    # rewrite one tournament with no rows: only that tournament disappears
-    one = expected.where(expected.tournament_id == tids[0])
-    write_by_tournament(spark, one.limit(0), written["standings"])
-    assert read_by_tournament(spark, written["standings"]).count() == expected.count()
-    TournamentTable(spark, written["standings"]).write(one.limit(0), 10 ** 15, one.select("tournament_id").distinct())
-    after = read_by_tournament(spark, written["standings"])
-    assert after.where(after.tournament_id == tids[0]).count() == 0
-    assert after.count() == expected.count() - one.count()
-    clear_tournaments(TournamentTable(spark, written["scores"]), one.select("tournament_id").distinct(), 10 ** 15)
-    scores = read_by_tournament(spark, written["scores"])
-    assert scores.where(scores.tournament_id == tids[0]).count() == 0
+from teebox.plans.publish import Store
+from tests.small_pool import write_tables
+
+
+def rows_of(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+
+
+@pytest.fixture()
+def folder(spark, scratch):
+    return write_tables(spark, os.path.join(scratch, "landed"))
+
+
+def files_below(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_publish_twice_then_update_paid_flags(spark, folder, scratch):
+    root = os.path.join(scratch, "pool")
+    held = [rows_of(Q.publish_pools(spark, folder, root), "tournament_id", "table_name", "rows", "source") for _ in range(2)]
+    assert held[0] == held[1] and len(held[0]) == 11
+    store = Store(spark, root)
+    columns = ("tournament_id", "entry_id", "total", "position")
+    assert rows_of(store.read("standings"), *columns) == [(1, 101, -27, 1), (1, 102, -14, 3), (1, 103, -27, 1), (2, 201, -7, 1)]
+    assert rows_of(store.read("rejected"), "entry_id", "reason") == [
+        (104, "closed"), (105, "duplicate"), (301, "not_in_field")]
+
+    before = files_below(os.path.join(root, "entries", "data"))
+    folder = write_tables(spark, os.path.join(scratch, "later"), payments=[(1, "Bo Birch", None, "cash")])
+    paid = Q.mark_paid(spark, folder, root)
+    assert rows_of(paid, "entry_id", "paid") == [(101, False), (102, True), (103, False), (201, False)]
+    written = files_below(os.path.join(root, "entries", "data")) - before
+    assert written and all("tournament_id=1" in f for f in written)
+
+
+def test_set_up_empties_only_the_chosen_tournaments(spark, folder, scratch):
+    root = os.path.join(scratch, "pool")
+    Q.publish_pools(spark, folder, root)
+    chosen = spark.createDataFrame([(2,)], "tournament_id BIGINT")
+    columns = ("tournament_id", "table_name", "rows_after")
+    first = rows_of(Q.set_up_tournaments(spark, folder, chosen, root), *columns)
+    store = Store(spark, root)
+    assert rows_of(store.read("standings"), "entry_id") == [(101,), (102,), (103,)]
+    assert {r.tournament_id for r in store.read("field").collect()} == {2}
+    assert (2, "field", 24) in first and (1, "submissions", 6) in first and (2, "submissions", 0) in first
+    second = rows_of(Q.set_up_tournaments(spark, folder, chosen, root), *columns)
+    assert [r for r in first if r[2]] == [r for r in second if r[2]]
+
+
+def test_replaced_folders_go_and_the_state_before_a_replayed_batch_stays(spark, scratch):
+    from teebox.streaming.tables import TournamentTable
+
+    table = TournamentTable(spark, os.path.join(scratch, "t"))
+    for batch in range(4):
+        df = spark.createDataFrame([(1, batch)], "tournament_id BIGINT, n INT")
+        table.write(df, batch, df)
+    assert rows_of(table.read(), "n") == [(3,)]
+    assert rows_of(table.read(before_batch=3), "n") == [(2,)]
+    assert sorted(os.listdir(os.path.join(scratch, "t", "data", "batch=0"))) == []
+    table.clear(df, 4)
+    assert table.read().count() == 0

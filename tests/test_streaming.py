@@ -85,3 +85,23 @@ def test_live_standings_equal_batch_after_restart(spark, data_dir, scratch):
     expected = pool.standings
     assert streamed.count() == expected.count()
     assert streamed.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_live_standings_follow_changed_entries_overrides_and_aliases(spark, scratch):
+    from teebox.plans.pool import Pool
+    from tests.small_pool import at, tables, write_tables
+
+    columns = ["tournament_id", "entry_id", "picks", "total", "position"]
+    landed = tables()
+    later = {
+        "submissions": [s for s in landed["submissions"] if s[0] != 101],
+        "overrides": [*landed["overrides"], (1, None, None, "Pat N", "WD", "WD", at(10, 4))],
+        "aliases": [("Pat Zed", "Pat D")],
+    }
+    feed = write_tables(spark, os.path.join(scratch, "feed")) + "/feed_snapshots.parquet"
+    for name, changed in (("first", {}), ("second", later)):
+        pool = Pool(spark, write_tables(spark, os.path.join(scratch, name), **changed))
+        live = ST.live_standings_stream(spark, feed, pool.stage(pool.entries), pool.tables.overrides, pool.tables.aliases)
+        assert rows_of(live.select(columns), ["entry_id"]) == rows_of(pool.standings.select(columns), ["entry_id"])
+    # Pat D now scores Zed's 3 instead of a withdrawal's 5, so Bo Birch improves from -14
+    assert {r.entry_id: r.total for r in live.collect()} == {102: -16, 103: -27}
