@@ -4,8 +4,9 @@ A filter is a direction; a vector passes it when their inner product reaches a
 threshold, that is, when the vector lies in the cap around it. Similar vectors pass
 many of the same filters, others hardly any. Directions come from a product code: each
 is a pair of random directions, one for each half of the coordinates, so all filters
-that a vector passes are listed from two short score lists. Vectors meet under their
-common filters and are verified there in double precision.
+that a vector passes are listed from two short score lists. Vectors are rotated at random
+first, which spreads their length over both halves. They meet under their common filters
+and are verified there in double precision.
 """
 
 from __future__ import annotations
@@ -59,10 +60,17 @@ def _code(dimensions: int, directions: int, number: int) -> tuple[np.ndarray, np
     return rng.standard_normal((half, directions)), rng.standard_normal((dimensions - half, directions))
 
 
+@cache
+def _rotation(dimensions: int) -> np.ndarray:
+    """A random orthogonal matrix, the same in every process."""
+    return np.linalg.qr(np.random.default_rng([CODES, dimensions]).standard_normal((dimensions, dimensions)))[0]
+
+
 def passed_filters(vector: np.ndarray, directions: int, threshold: float) -> np.ndarray:
     """The numbers of all filters that a unit vector passes, in order."""
     if len(vector) < LEAST_DIMENSIONS:
         return np.zeros(1, np.int64)
+    vector = vector @ _rotation(len(vector))
     passed = []
     for number in range(CODES):
         first, second = _code(len(vector), directions, number)

@@ -56,6 +56,21 @@ def test_recall_at_the_least_similarity():
         assert met >= 0.98 * 400
 
 
+def test_recall_of_vectors_with_most_length_in_one_half():
+    rng = np.random.default_rng(2)
+    for first_half in (0.9, 0.1):
+        spread = np.sqrt(np.repeat([first_half, 1 - first_half], 32))
+        for vectors in (50_000, 1_000_000):
+            size = code_size(vectors)
+            threshold, met = cap_threshold(size, 0.93), 0
+            for _ in range(400):
+                a = unit(rng.standard_normal(64) * spread)
+                b = rng.standard_normal(64) * spread
+                b = 0.93 * a + np.sqrt(1 - 0.93**2) * unit(b - (b @ a) * a)
+                met += len(np.intersect1d(passed_filters(a, size, threshold), passed_filters(b, size, threshold))) > 0
+            assert met >= 0.98 * 400
+
+
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")
     assert vector_groups(vectors).collect() == []
