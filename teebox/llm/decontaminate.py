@@ -5,7 +5,8 @@ shares at least m - q + 1 - k*q character q-grams with it, and all of them lie o
 k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of
 diagonals; bands that reach the bound are verified by banded alignment, and nothing
 else is looked at. Long benchmark texts are searched in overlapping segments, so a
-document that holds a good part of one is found too.
+document that holds a part of one is found too: always from 50 characters on if the part
+is verbatim, and from 109 on if it has edits. A verbatim part shares q-grams on one diagonal.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from teebox.llm.batches import bound_batches
 #: Characters in a q-gram; from 8 to 16.
 Q = 10
 #: Characters of a segment, and how far apart segments start.
-SEGMENT, STEP = 100, 50
+SEGMENT, STEP = 100, 10
+#: Characters of the shortest verbatim part that counts; each lies within a segment, as segments overlap by more.
+QUOTE = 50
 _TABLE_BITS = 20
 _BLANKS = np.array([9, 10, 11, 12, 13, 32, 160], np.uint32)
 
@@ -54,10 +57,17 @@ def gram_hashes(points: np.ndarray, q: int = Q) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """The segments of a bounded block of benchmark texts, with their q-grams in a hash table."""
+    """The segments of a bounded block of benchmark texts, with the q-grams of the texts in a hash table.
+
+    All segments of a text have one length; the first of them stands for the text.
+    """
 
     items: list
     segments: list[tuple[int, np.ndarray]]  # item number, code points
+    starts: np.ndarray  # of the segments in their texts
+    places: np.ndarray  # the same, counted through all texts
+    bases: np.ndarray  # where the text of each segment starts in that count
+    longest: int
     budgets: np.ndarray
     needed: np.ndarray
     present: np.ndarray
@@ -69,7 +79,7 @@ class Passages:
 
 def index_passages(items: list[tuple[object, str | None]], edit_rate: float, min_chars: int) -> Passages:
     """Cut texts of ``min_chars`` characters or more into segments and index their q-grams."""
-    segments = []
+    segments, starts, firsts, texts = [], [], [], []
     for number, (_, text) in enumerate(items):
         points = normal_form(text)[0]
         points = points[1:] if len(points) and points[0] == 32 else points
@@ -77,19 +87,26 @@ def index_passages(items: list[tuple[object, str | None]], edit_rate: float, min
         if len(points) < max(min_chars, Q):
             continue
         last = max(0, len(points) - SEGMENT)
-        segments += [(number, points[at:at + SEGMENT]) for at in [*range(0, last, STEP), last]]
+        firsts.append(len(segments))
+        texts.append(points)
+        starts += [*range(0, last, STEP), last]
+        segments += [(number, points[at:at + SEGMENT]) for at in starts[len(segments):]]
     lengths = np.array([len(p) for _, p in segments], np.int64)
     # never more edits than leave a q-gram to be found
     budgets = np.minimum((lengths * edit_rate).astype(np.int64), np.maximum(lengths - Q, 0) // Q)
-    grams = [gram_hashes(p) for _, p in segments]
+    grams = [gram_hashes(p) for p in texts]
+    sizes = np.array([len(p) for p in texts], np.int64)
+    bases = np.repeat(np.cumsum(sizes) - sizes, np.diff([*firsts, len(segments)]))
+    starts = np.array(starts, np.int64)
     hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
-    segment = np.repeat(np.arange(len(segments)), [len(g) for g in grams])
+    segment = np.repeat(np.array(firsts, np.int64), [len(g) for g in grams])
     offset = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in grams]]).astype(np.int64)
     slot = (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
     order = np.argsort(slot, kind="stable")
     first = np.searchsorted(slot[order], np.arange((1 << _TABLE_BITS) + 1))
-    return Passages([i for i, _ in items], segments, budgets, lengths - Q + 1 - budgets * Q, np.diff(first) > 0, first,
-                    hashes[order], segment[order], offset[order])
+    needed = np.minimum(lengths - Q + 1 - budgets * Q, QUOTE - Q + 1)
+    return Passages([i for i, _ in items], segments, starts, bases + starts, bases, int(sizes.max(initial=0)), budgets, needed,
+                    np.diff(first) > 0, first, hashes[order], segment[order], offset[order])
 
 
 def edits_in(passage: np.ndarray, text: np.ndarray, budget: int) -> int:
@@ -110,6 +127,17 @@ def edits_in(passage: np.ndarray, text: np.ndarray, budget: int) -> int:
     return int(row.min())
 
 
+def quote_in(passage: np.ndarray, text: np.ndarray) -> tuple[int, int] | None:
+    """Start and end in the text of the longest verbatim part of the passage; None if it is shorter than ``QUOTE``."""
+    same = np.lib.stride_tricks.sliding_window_view(text, len(passage)) == passage
+    ends = np.flatnonzero(~np.pad(same, ((0, 0), (1, 1))))  # of runs, with the diagonals one after the other
+    runs = np.diff(ends) - 1
+    if not len(runs) or runs.max() < QUOTE:
+        return None
+    diagonal, at = divmod(int(ends[runs.argmax()]), len(passage) + 2)
+    return diagonal + at, diagonal + at + int(runs.max())
+
+
 def _stretch(points: np.ndarray, start: int, length: int) -> np.ndarray:
     """``length`` code points from ``start``, with a value that no text has where the text has none."""
     out = np.full(length, 0xFFFFFFFF, np.uint32)
@@ -119,6 +147,17 @@ def _stretch(points: np.ndarray, start: int, length: int) -> np.ndarray:
     return out
 
 
+def _full_bands(keys: np.ndarray, needed: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands that share enough q-grams with the next one, how many, and which of ``keys`` lie in such a pair."""
+    keys, at, shared = np.unique(keys, return_inverse=True, return_counts=True)
+    next_to = np.append(keys[1:] == keys[:-1] + 1, False)[:len(keys)]
+    total = shared + np.where(next_to, np.append(shared[1:], 0)[:len(keys)], 0)
+    full = total >= needed[keys // bands]
+    paired = full.copy()
+    paired[1:] |= (full & next_to)[:-1]
+    return keys[full], total[full], paired[at]
+
+
 def find_passages(index: Passages, text: str | None) -> list[tuple[int, int, int, int]]:
     """(item number, start, end, edits) of each benchmark text found, with the covered stretch of the text."""
     points, offsets = normal_form(text)
@@ -133,31 +172,38 @@ def find_passages(index: Passages, text: str | None) -> list[tuple[int, int, int
     entry = np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
     same = index.hashes[entry] == grams[place]
     place, entry = place[same], entry[same]
-    segment = index.segment[entry]
-    diagonal = place - index.offset[entry] + SEGMENT  # not negative
-    reach = index.budgets[segment] + 1
-    band = diagonal // reach
-    bands = len(points) + 2 * SEGMENT + 2
+    segment, offset = index.segment[entry], index.offset[entry]
     # band b holds the diagonals of b and b + 1, so neighbouring bands overlap by half
-    keys, shared = np.unique(segment * bands + band, return_counts=True)
-    follow = np.searchsorted(keys, keys + 1)
-    follow_is_next = (follow < len(keys)) & (keys[np.minimum(follow, len(keys) - 1)] == keys + 1)
-    total = shared + np.where(follow_is_next, shared[np.minimum(follow, len(keys) - 1)], 0)
+    band = (place - offset + index.longest) // (index.budgets[segment] + 1)  # not negative
+    bands = len(points) + index.longest + 2
+    near = _full_bands(segment * bands + band, index.needed, bands)[2]
+    if not near.any():
+        return []
+    # what a whole text shares in a band, its segments may share: count again for each segment that holds the q-gram
+    segment, offset, band = segment[near], offset[near], band[near]
+    base = index.bases[segment]
+    low = np.searchsorted(index.places, base + np.maximum(offset - SEGMENT + Q, 0))
+    count = np.searchsorted(index.places, base + offset, "right") - low
+    segment = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
+    keys, total, _ = _full_bands(segment * bands + np.repeat(band, count), index.needed, bands)
     found: dict[int, tuple[int, int, int]] = {}
     done: set[tuple[int, int]] = set()
-    hits = np.flatnonzero(total >= index.needed[keys // bands])
-    for key in keys[hits[np.argsort(-total[hits], kind="stable")]].tolist():
+    order = np.argsort(-total, kind="stable")
+    for key, shared in zip(keys[order].tolist(), total[order].tolist()):
         number, band = divmod(key, bands)
         if (number, band - 1) in done or (number, band + 1) in done:
             continue
         item, passage = index.segments[number]
         budget = int(index.budgets[number])
-        start = band * (budget + 1) - SEGMENT - budget
+        start = band * (budget + 1) - index.longest + int(index.starts[number]) - budget
         stop = start + 4 * budget + 2 + len(passage)
         region = _stretch(points, start, stop - start)
         edits = 0 if region.tobytes().find(passage.tobytes()) % 4 == 0 else edits_in(passage, region, budget)
         if edits > budget:
-            continue
+            quote = quote_in(passage, region) if shared > QUOTE - Q else None
+            if quote is None:
+                continue
+            start, stop, edits = start + quote[0], start + quote[1], 0
         done.add((number, band))
         a, b = int(offsets[max(0, start)]), int(offsets[min(stop, len(offsets)) - 1]) + 1
         old = found.get(item, (a, b, 0))
@@ -181,6 +227,7 @@ def passage_matches(benchmark: DataFrame, text: Column, id_col: str = "item_id",
                     edit_rate: float = 0.08, min_chars: int = 40, block_chars: int = 2_000_000) -> Column:
     """An array of (item_id, start, end, edits) for each text: the benchmark items it holds, in whole or in part.
 
+    A verbatim part counts from 50 characters on, and one with edits from 109 on at the latest.
     The benchmark is the query set: it is read in blocks of about ``block_chars``
     characters, and each block goes to every task. Items shorter than ``min_chars``
     and null texts match nothing. ``start`` and ``end`` are code points and may

@@ -64,6 +64,21 @@ def test_parts_case_spacing_and_odd_rows(spark):
         assert got == {1: [1], 2: [], 3: [], 4: [], 5: [], 6: [1], 7: [2], 8: []}
 
 
+def test_parts_of_a_long_item_wherever_they_start():
+    rng = random.Random(5)
+    item = " ".join(rng.choice(WORDS) for _ in range(60))[:260].strip()
+    index = index_passages([("long", item)], 0.08, 40)
+    around = " ".join(rng.choice(WORDS) for _ in range(30))
+    for start in range(1, len(item) - 130):
+        for length in (52, 80, 100):  # up to two spaces at the ends may fall together with others
+            assert find_passages(index, f"{around} {item[start:start + length]} {around}"), (start, length)
+        part = item[start:start + 111]
+        for at in range(10, 110, 20):
+            part = part[:at] + "#" + part[at + 1:]
+        assert find_passages(index, f"{around} {part} {around}"), start
+        assert not find_passages(index, f"{around} {item[start:start + 40]} {around}")
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id BIGINT, text STRING")
     docs = spark.createDataFrame([(1, "text")], "doc_id BIGINT, text STRING")
