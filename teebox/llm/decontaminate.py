@@ -33,9 +33,8 @@ _BLANKS = np.array([9, 10, 11, 12, 13, 32, 160], np.uint32)
 
 def normal_form(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Code points in lower case with each run of white space as one space, and their offsets in the text."""
-    text = text or ""
-    low = text.lower()
-    points = np.frombuffer((low if len(low) == len(text) else text).encode("utf-32-le"), "<u4")
+    # the dotted capital I is the only letter that grows in lower case
+    points = np.frombuffer((text or "").replace("\u0130", "i").lower().encode("utf-32-le"), "<u4")
     blank = (points <= 32) | (points == 160)
     kept = ~blank
     kept[1:] |= ~blank[:-1]

@@ -79,6 +79,13 @@ def test_parts_of_a_long_item_wherever_they_start():
         assert not find_passages(index, f"{around} {item[start:start + 40]} {around}")
 
 
+def test_dotted_capital_i_keeps_the_rest_in_lower_case():
+    item = prose(18)[:100]
+    index = index_passages([(1, item)], 0.08, 40)
+    assert find_passages(index, f"\u0130zmir {item.upper()} {prose(5)}")
+    assert normal_text("A\u0130B") == "aib"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id BIGINT, text STRING")
     docs = spark.createDataFrame([(1, "text")], "doc_id BIGINT, text STRING")
