@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from teebox.llm.batches import bound_batches
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg select textarea".split())
+#: Elements that a page's head may hold; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks that stand apart by a blank line, and those that only start a new line.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = APART | set("address article aside body caption center dd details dialog div dt fieldset figcaption footer form "
@@ -56,6 +58,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self._close(*_ENDS_P)
         if tag in CLOSES:
@@ -72,6 +76,8 @@ class Tree(HTMLParser):
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and _SPACE.sub("", data):
+            self.open.pop()
         if self.open[-1][0] == "style":
             self.styles.append(data)
         self.open[-1][2].append(data)

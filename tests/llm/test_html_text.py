@@ -13,6 +13,8 @@ PAGES = {
               "Name     Age\nAl       7\nBarbara  10\n\nafter"),
     "inline": ("<p>a<b>b</b> <i> c</i>d &amp; &eacute;&#39;</p>", "ab cd & é'"),
     "pre": ("<pre>x\n  y\n\nz</pre>", "x\n  y\n\nz"),
+    "open head": ("<html><head>\n<meta charset=utf-8><bgsound src=a><title>T</title><style>p{}</style>\n<p>Hello<p>you", "Hello\n\nyou"),
+    "text ends the head": ("<head><title>T</title> Hello <b>you</b>", "Hello you"),
     "empty": ("", ""), "null": (None, ""), "text": ("just text", "just text"), "stray": ("</p></td></table>a<td>b</li>", "a\nb"),
 }
 
