@@ -9,6 +9,7 @@ and the cells of a table's columns are aligned.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teebox.llm.batches import bound_batches
+from teebox.llm.media_queries import on_screen
 
 VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg select textarea".split())
@@ -33,7 +35,9 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"})}
 _ENDS_P = ({"p"}, {"td", "th", "li", "div", "table", "button"})
 _HIDING = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_DECLARED = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([a-z-]+)([^;]*)", re.I)
+#: Comments and strings of a style sheet, which may hold braces.
+_ASIDE = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*'|<!--|-->""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Table cells wider than this don't widen their column.
 WIDEST_CELL = 60
@@ -46,7 +50,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root: list = ["", {}, []]
         self.open = [self.root]
-        self.styles: list[str] = []
+        self.styles: list[list] = []
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -66,6 +70,8 @@ class Tree(HTMLParser):
             self._close(*CLOSES[tag])
         node = [tag, dict(attrs), []]
         self.open[-1][2].append(node)
+        if tag == "style" and on_screen(node[1].get("media") or ""):
+            self.styles.append(node)
         if tag not in VOID:
             self.open.append(node)
 
@@ -78,15 +84,40 @@ class Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and _SPACE.sub("", data):
             self.open.pop()
-        if self.open[-1][0] == "style":
-            self.styles.append(data)
         self.open[-1][2].append(data)
 
 
-def _hidden_selectors(styles: list[str]) -> set[str]:
-    """Tags, .classes and #ids that the page's own style rules hide; longer selectors are left out."""
-    return {name.strip().lower() for css in styles for names, rule in _RULE.findall(css) if _HIDING.search(rule)
-            for name in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", name)}
+def _rules(css: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of the rules that hold on a screen."""
+    pieces = re.split(r"([{}])", _ASIDE.sub(" ", css))
+    blocks: list[tuple[str, bool]] = []
+    for text, brace in zip(pieces[::2], pieces[1::2]):
+        if brace == "{":
+            name = text.rpartition(";")[2].strip().lower()
+            holds = not name.startswith("@media") or on_screen(name.removeprefix("@media"))
+            blocks.append((name, holds and (not blocks or blocks[-1][1])))
+        elif blocks:
+            name, holds = blocks.pop()
+            if holds:
+                yield name, text
+
+
+def _hidden_selectors(styles: list[list]) -> set[str]:
+    """Tags, .classes and #ids that the page's own style rules hide; longer selectors are left out.
+
+    The last rule for a selector decides, since pages hide for small screens what they show on others.
+    """
+    told: dict[tuple[str, str], tuple[bool, bool]] = {}  # whether it is important, and whether it hides
+    for _, _, children in styles:
+        for names, rule in _rules("".join(c for c in children if isinstance(c, str))):
+            declared = _DECLARED.findall(rule)
+            for name in names.split(",") if declared else ():
+                if re.fullmatch(r"\s*[.#]?[\w-]+\s*", name):
+                    for kind, value, rest in declared:
+                        key, important = (name.strip(), kind.lower()), "!important" in rest.lower().replace(" ", "")
+                        if important or not told.get(key, (False,))[0]:
+                            told[key] = important, _HIDING.search(f"{kind}:{value}") is not None
+    return {name for (name, _), (_, hides) in told.items() if hides}
 
 
 def _visible(tag: str, attrs: dict[str, str | None], hidden: set[str]) -> bool:

@@ -3,6 +3,7 @@
 import pytest
 
 from teebox.llm.html_text import add_visible_text, visible_text
+from teebox.llm.media_queries import on_screen
 
 PAGES = {
     "paragraphs": ("<title>no</title><p>One  two\n three<p>Four<br>five</p>six", "One two three\n\nFour\nfive\n\nsix"),
@@ -25,6 +26,26 @@ def test_pages(name):
     assert visible_text(html) == want
 
 
+@pytest.mark.parametrize("css, shown", [
+    ("@media print{.x{display:none}}", True), ("@media (max-width:600px){p{color:red}.x{display:none}}", True),
+    ("@media screen{.x{display:none}}", False), ("@media print{p{margin:0}} .x{display:none}", False),
+    ("/* } */ @media print{a{content:'}'} .x{display:none}}", True), ("@import 'a'; @media print{.x{display:none}}", True),
+    (".x{display:none} @media (min-width:600px){.x{display:block}}", True),
+    (".x{display:none !important} .x{display:block}", False), ("@media screen{@media print{.x{display:none}}}", True)])
+def test_style_rules_count_if_they_hold_on_a_screen(css, shown):
+    assert visible_text(f"<style>{css}</style><p class=x>a</p>b") == ("a\n\nb" if shown else "b")
+
+
+def test_media_queries():
+    assert visible_text("<style media=print>.x{display:none}</style><p class=x>a") == "a"
+    for query in ("", "all", "only screen and (min-width: 40em)", "print, screen", "not print", "(400px <= width < 3000px)",
+                  "not all and (max-width: 600px)", "(orientation: landscape) and (not (max-width: 9px))", "(hover)"):
+        assert on_screen(query), query
+    for query in ("print", "not screen", "screen and (max-width:600px)", "(width < 600px)", "(orientation:portrait)",
+                  "(made-up: 1)", "not all and (made-up: 1)", "(min-width: calc(1px + 2px))"):
+        assert not on_screen(query), query
+
+
 def test_deep_and_broken_pages_end():
     assert visible_text("<div>" * 50_000 + "x") == "x"
     assert visible_text("<table><tr><td>" * 300 + "x") == "x"
