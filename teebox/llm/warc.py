@@ -24,7 +24,6 @@ from teebox.staging import staged
 FILE_RECORDS = 2000
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
-_HEADER_BYTES = 1 << 20
 _FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)\r?$", re.M)
 
 
@@ -83,7 +82,7 @@ def _plain_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     start = _START.match(data, at)
     if not start or data[at] == 0x1F:
         raise Damaged("no version line")
-    stop = data.find(b"\r\n\r\n", at, at + _HEADER_BYTES)
+    stop = data.find(b"\r\n\r\n", at)
     if stop < 0:
         raise Damaged("headers don't end")
     fields = _fields(data[start.end():stop])

@@ -63,6 +63,11 @@ def test_salvage_goes_on_after_damage():
     assert told(a + gzip.compress(b)) == [("<a>", False), ("<b>", False)]
 
 
+def test_headers_of_any_length():
+    a, b = record("a" * (3 << 20), b"one"), record("b", b"two")
+    assert told(a + b) == [(f"<{'a' * (3 << 20)}>", False), ("<b>", False)]
+
+
 def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING")
     write_archive(pages, f"{scratch}/none")
