@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.llm import byte_bpe, cap_filters, decontaminate, html_text, secret_scan, simhash, substrings, toxicity, warc
+from teebox.llm import (byte_bpe, cap_filters, decontaminate, html_text, lexical, secret_scan, simhash, substrings, token_files, toxicity,
+                        warc)
 from teebox.sources.tables import read_table
 from teebox.staging import new_folder
 
@@ -81,3 +82,16 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE tokens of every document as counts and digests, decoded again."""
     return token_digests(read_table(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to files, look all documents up again, and tell where each stands and what it holds."""
+    docs, path = read_table(spark, folder, "documents"), new_folder(spark, "token-files")
+    token_files.write_token_files(docs, path, token_files.tokenizer_file(), end_id=2)
+    copies = docs.groupBy("doc_id").count().select("doc_id", F.explode(F.expr("sequence(0L, count - 1)")).alias("copy"))
+    return token_files.read_documents(spark, path, copies).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item by their words."""
+    return lexical.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
