@@ -24,6 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -36,15 +37,18 @@ from tokenizers import Tokenizer
 
 from teebox.llm import perfect_hash
 from teebox.llm.batches import bound_batches
+from teebox.llm.words import word_hashes
 
 #: Documents in one bucket of the index, on average.
 BUCKET_DOCS = 50_000
 #: Different words whose ids a worker keeps.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 3_000_000
 #: Ids that one reading task takes from a file in a row.
 READ_IDS = 1 << 24
-_SPACE_BEFORE_SPACE = re.compile(r"(?:^|\s) ")
-_SPACE_AFTER_WORD = re.compile(r"(?<=\S)(?= )")
+_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
+_ASCII = np.arange(256) < 128
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_WHITE = np.array([b < 128 and chr(b).isspace() for b in range(256)])
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -53,11 +57,29 @@ def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where UTF-8 texts, which begin at the offsets ``texts``, can be cut without changing their byte-level tokens.
+
+    That is where a run of letters ends, and before a space that follows something else than white space.
+    """
+    before = np.concatenate([np.zeros(3, np.uint8), data])
+    first, second, third = before[:-3], before[1:-2], before[2:-1]
+    cut = _LETTER[third] & _ASCII[data] & ~_LETTER[data]
+    spaces = np.flatnonzero((data == 32) & ~cut)
+    first, second, third = first[spaces], second[spaces], third[spaces]
+    # U+0085 and U+00A0; all of U+2000 to U+207F, which has the other spaces; U+3000; U+1680
+    white = (_WHITE[third] | ((second == 0xC2) & ((third == 0x85) | (third == 0xA0))) | ((first == 0xE2) & (second <= 0x81))
+             | ((first == 0xE3) & (second == 0x80) & (third == 0x80)) | ((first == 0xE1) & (second == 0x9A)))
+    cut[spaces[~white]] = True
+    cut[texts[texts < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer of the tokenizers library, each different word once.
 
-    Byte-level tokenizers start a new piece at a space that follows a word, so a text's
-    ids are those of its words, each with the space before it. Other tokenizers get whole texts.
+    Byte-level tokenizers never join a word with what follows it, so a text's ids are those
+    of its words. Words are told apart by 64-bit hashes. Other tokenizers get whole texts.
     """
 
     def __init__(self, spec: str):
@@ -67,32 +89,61 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _words(self, text: str) -> list[str]:
-        if not self.by_word:
-            return [text]
-        if _SPACE_BEFORE_SPACE.search(text):
-            return _SPACE_AFTER_WORD.split(text)
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)]
-
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, self.kind).tobytes()) for word, x in zip(words, found))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by ascending hash, and where in ``ids`` the ids of each begin and how many they are."""
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+        self.ids = np.zeros(0, self.kind)
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), self.kind), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        plain = np.array([_PLAIN_WORD.fullmatch(word) is not None for word in words])
+        order = np.argsort(~plain, kind="stable")
+        hashes, words = hashes[order], [words[k] for k in order.tolist()]
+        n = int(plain.sum())
+        # a plain word is one piece, which the merges take as it is, with this sign for its space
+        merged = [[token.id for token in self.tokenizer.model.tokenize(word.replace(" ", "\u0120"))] for word in words[:n]]
+        ids, sizes = self._encoded(words[n:])
+        ids = np.concatenate([np.fromiter(chain.from_iterable(merged), self.kind), ids])
+        sizes = np.concatenate([np.fromiter(map(len, merged), np.int64, n), sizes])
+        places = np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes])
+        order = np.argsort(hashes)
+        hashes, places = hashes[order], places[:, order]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.places = np.insert(self.hashes, at, hashes), np.insert(self.places, at, places, axis=1)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The raw ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        split = [self._words(text) for text in texts]
-        new = set().union(*split) - self.known.keys()
-        # a mark after a letter is a piece of its own, so such a word needs no encoding beside the bare one
-        marked = {w for w in new if w[-1:] in {",", ".", "!", "?", ";", ":"} and w[-2:-1].isalpha()} if self.by_word else set()
-        bare = {w[:-1] for w in marked} | {w[-1] for w in marked}
-        self._learn(list((new - marked) | (bare - self.known.keys())))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        coded = [text.encode() for text in texts]
+        begins = np.cumsum([0, *map(len, coded)])
+        if not self.by_word or not begins[-1]:
+            ids, sizes = self._encoded(texts)
+            ends = np.cumsum(sizes)
+            return [ids[end - size:end].tobytes() for end, size in zip(ends.tolist(), sizes.tolist())]
+        if len(self.hashes) > KNOWN_WORDS:
+            self._forget()
+        whole = b"".join(coded)
+        data = np.frombuffer(whole, np.uint8)
+        starts = word_starts(data, begins[:-1])
+        ends = np.append(starts[1:], len(data))
+        hashes, example, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
+        new |= at == len(self.hashes)
+        if new.any():
+            self._learn(hashes[new], [whole[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())])
+            at = np.searchsorted(self.hashes, hashes)
+        begin, size = self.places[:, at[word]]
+        reached = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(begin - reached[:-1], size) + np.arange(reached[-1])]
+        bounds = reached[np.searchsorted(starts, begins)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
