@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from teebox.llm.batches import bound_batches
 from teebox.llm.words import word_bounds, word_hashes
+from teebox.staging import staged
 
 FEATURE_BITS = 20
 #: Bytes of a word that its features cover: all of it, and two beginnings.
@@ -182,8 +183,8 @@ def fit_field(features: list[np.ndarray], tags: list[np.ndarray], rounds: int =
 
 
 def _training_rows(labelled: DataFrame, docs: DataFrame, id_col: str, text_col: str, label_col: str, toxic_docs: int,
-                   clean_docs: int, tokens_per_doc: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Token features and labels of a bounded sample of labelled documents."""
+                   clean_docs: int, tokens: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Token features and labels of a bounded sample of labelled documents, in the order of a hash of their ids."""
     mixed = F.xxhash64(F.col(id_col), F.lit("sample"))
     of_label = lambda value, n: labelled.where(F.col(label_col) == value).select(id_col, label_col).orderBy(
         mixed, id_col).limit(n)
@@ -191,32 +192,37 @@ def _training_rows(labelled: DataFrame, docs: DataFrame, id_col: str, text_col:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found = token_features(np.frombuffer(_lowered(text), np.uint8))[2]
-                if len(found) > tokens_per_doc:  # runs of 50 tokens, spread evenly
-                    runs = len(found) // 50
-                    picked = np.linspace(0, runs - 1, tokens_per_doc // 50).astype(int)
-                    found = found[: runs * 50].reshape(runs, -1)[picked].reshape(-1, len(PREFIXES))
-                rows.append(found.astype("<i4").tobytes())
-            yield pd.DataFrame({"toxic": batch["toxic"], "features": rows})
+            found = [token_features(np.frombuffer(_lowered(text), np.uint8))[2] for text in batch["text"]]
+            yield pd.DataFrame({"mixed": batch["mixed"], "toxic": batch["toxic"], "tokens": list(map(len, found)),
+                                "features": [f.astype("<i4").tobytes() for f in found]})
 
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(sample, id_col).select(
-        F.col("text"), F.col(label_col).cast("int").alias("toxic")).mapInPandas(read, "toxic int, features binary").toPandas()
+        mixed.alias("mixed"), "text", F.col(label_col).cast("int").alias("toxic"))
+    rows = staged(rows.mapInPandas(read, "mixed bigint, toxic int, tokens bigint, features binary"), "training-rows")
+    # rows are taken in order while their tokens fit; each is taken whole
+    sizes = rows.select("mixed", "toxic", "tokens").toPandas().sort_values(["mixed", "tokens"])
+    by_label = sizes.groupby("toxic")
+    fits = (by_label["tokens"].cumsum() <= tokens) | (by_label.cumcount() == 0)
+    taken = F.lit(False)
+    for label, last in sizes[fits].groupby("toxic")["mixed"].max().items():
+        taken |= (F.col("toxic") == int(label)) & (F.col("mixed") <= int(last))
+    rows = rows.where(taken).toPandas().sort_values(["mixed", "features"])
     features = [np.frombuffer(bytes(x), "<i4").reshape(-1, len(PREFIXES)) for x in rows["features"]]
     return features, rows["toxic"].to_numpy() == 1
 
 
 def train_tagger(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", toxic_docs: int = 1000, clean_docs: int = 5000,
-                 tokens_per_doc: int = 2000) -> Field:
-    """Fit a field to at most ``toxic_docs`` and ``clean_docs`` labelled documents, ``tokens_per_doc`` tokens of each.
+                 tokens: int = 4_000_000) -> Field:
+    """Fit a field to at most ``toxic_docs`` and ``clean_docs`` labelled documents, with ``tokens`` tokens of each kind.
 
-    Rows with a null id or label don't count. Without labelled documents every score is near zero.
+    Which documents these are depends on a hash of their ids alone, not on the order of
+    rows. All of them tell which words are toxic; the toxic ones and as many clean ones,
+    500 at least, then set the weights. Rows with a null id or label don't count. Without
+    labelled documents every score is near zero.
     """
-    features, toxic = _training_rows(labelled, docs, id_col, text_col, label_col, toxic_docs, clean_docs, tokens_per_doc)
+    features, toxic = _training_rows(labelled, docs, id_col, text_col, label_col, toxic_docs, clean_docs, tokens)
     tags = tag_training_tokens(features, toxic) if len(features) else []
-    # all toxic documents and as many clean ones set the weights
     clean = np.flatnonzero(~toxic)[: max(500, int(toxic.sum()))]
     used = np.concatenate([np.flatnonzero(toxic), clean]).astype(int)
     return fit_field([features[k] for k in used], [tags[k] for k in used])

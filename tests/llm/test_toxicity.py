@@ -4,6 +4,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pytest
 
 from teebox.llm.toxicity import FEATURE_BITS, Field, add_toxicity, marginals, train_tagger
 
@@ -57,3 +58,15 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id BIGINT, toxic INT")
     assert add_toxicity(docs, train_tagger(docs, labels)).collect()[0].toxicity.score < 0.5
     assert add_toxicity(docs.limit(0), train_tagger(docs, labels)).collect() == []
+
+
+def test_scores_do_not_depend_on_the_order_of_rows(spark):
+    rows = make_docs(random.Random(5), 700)
+    rows += [(i + 5000, t + " " + " ".join(["plain words"] * 4000), x) for i, t, x in rows[:3]]  # long texts count in full
+    found = []
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame([r[:2] for r in order], "doc_id BIGINT, text STRING").repartition(3 if order is rows else 5)
+        labels = spark.createDataFrame([(i, t) for i, _, t in order], "doc_id BIGINT, toxic INT")
+        scored = add_toxicity(docs, train_tagger(docs, labels, toxic_docs=40, clean_docs=600, tokens=30_000))
+        found.append({r.doc_id: r.toxicity.score for r in scored.collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
