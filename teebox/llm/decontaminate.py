@@ -7,6 +7,7 @@ diagonals; bands that reach the bound are verified by banded alignment, and noth
 else is looked at. Long benchmark texts are searched in overlapping segments, so a
 document that holds a part of one is found too: always from 50 characters on if the part
 is verbatim, and from 109 on if it has edits. A verbatim part shares q-grams on one diagonal.
+Texts too short for the lemma count where they stand verbatim between word boundaries.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,13 +78,47 @@ class Passages:
     offset: np.ndarray
 
 
+def _trimmed(text: str | None) -> np.ndarray:
+    """The normal form without spaces at its ends."""
+    points = normal_form(text)[0]
+    points = points[1:] if len(points) and points[0] == 32 else points
+    return points[:-1] if len(points) and points[-1] == 32 else points
+
+
+def short_passages(items: list[tuple[object, str | None]], min_chars: int) -> ahocorasick.Automaton | None:
+    """An automaton that finds the texts under ``min_chars`` characters; None if there are none."""
+    numbers: dict[str, list[int]] = {}
+    for number, (_, text) in enumerate(items):
+        points = _trimmed(text)
+        if 0 < len(points) < max(min_chars, Q):
+            numbers.setdefault(points.tobytes().decode("utf-32-le"), []).append(number)
+    if not numbers:
+        return None
+    found = ahocorasick.Automaton()
+    for passage, of in numbers.items():
+        found.add_word(passage, (len(passage), of))
+    found.make_automaton()
+    return found
+
+
+def find_short(passages: ahocorasick.Automaton, text: str | None) -> list[tuple[int, int, int, int]]:
+    """(item number, start, end, 0) for the first place of each short text that stands between word boundaries."""
+    points, offsets = normal_form(text)
+    line = points.tobytes().decode("utf-32-le")
+    found: dict[int, tuple[int, int, int]] = {}
+    for last, (length, numbers) in passages.iter(line):
+        start = last + 1 - length
+        if not (line[start - 1:start].isalnum() and line[start].isalnum() or line[last].isalnum() and line[last + 1:last + 2].isalnum()):
+            for number in numbers:
+                found.setdefault(number, (int(offsets[start]), int(offsets[last]) + 1, 0))
+    return [(item, *where) for item, where in found.items()]
+
+
 def index_passages(items: list[tuple[object, str | None]], edit_rate: float, min_chars: int) -> Passages:
     """Cut texts of ``min_chars`` characters or more into segments and index their q-grams."""
     segments, starts, firsts, texts = [], [], [], []
     for number, (_, text) in enumerate(items):
-        points = normal_form(text)[0]
-        points = points[1:] if len(points) and points[0] == 32 else points
-        points = points[:-1] if len(points) and points[-1] == 32 else points
+        points = _trimmed(text)
         if len(points) < max(min_chars, Q):
             continue
         last = max(0, len(points) - SEGMENT)
@@ -229,7 +265,7 @@ def passage_matches(benchmark: DataFrame, text: Column, id_col: str = "item_id",
     A verbatim part counts from 50 characters on, and one with edits from 109 on at the latest.
     The benchmark is the query set: it is read in blocks of about ``block_chars``
     characters, and each block goes to every task. Items shorter than ``min_chars``
-    and null texts match nothing. ``start`` and ``end`` are code points and may
+    must stand in a text verbatim, as whole words; null and blank texts match nothing. ``start`` and ``end`` are code points and may
     reach a few characters past the passage.
     """
     spark = benchmark.sparkSession
@@ -241,9 +277,11 @@ def passage_matches(benchmark: DataFrame, text: Column, id_col: str = "item_id",
 
         @F.pandas_udf(f"item_id array<{kind}>, start array<int>, end array<int>, edits array<int>")
         def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            index = index_passages(shared.value, edit_rate, min_chars)
+            index, short = index_passages(shared.value, edit_rate, min_chars), short_passages(shared.value, min_chars)
             for texts in batches:
                 rows = [find_passages(index, t) for t in texts]
+                if short:
+                    rows = [sorted(row + find_short(short, t)) for row, t in zip(rows, texts)]
                 yield pd.DataFrame({
                     "item_id": [[index.items[r[0]] for r in row] for row in rows],
                     **{name: [[r[k] for r in row] for row in rows] for k, name in ((1, "start"), (2, "end"), (3, "edits"))}})

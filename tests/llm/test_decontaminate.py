@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from teebox.llm.decontaminate import edits_in, find_passages, index_passages, normal_form, passage_matches
+from teebox.llm.decontaminate import (edits_in, find_passages, find_short, index_passages, normal_form, passage_matches,
+                                       short_passages)
 
 RNG = random.Random(11)
 WORDS = ["".join(RNG.choice("abcdefghijklmnoprstuvwé") for _ in range(RNG.randrange(2, 9))) for _ in range(400)]
@@ -56,12 +57,20 @@ def test_parts_case_spacing_and_odd_rows(spark):
     long_item, short = prose(80), prose(12)[:60]
     bench = spark.createDataFrame([(1, long_item), (2, short), (3, None), (4, "tiny"), (5, "")], "item_id BIGINT, text STRING")
     rows = [(1, long_item.upper().replace(" ", " \n")), (2, prose(300)), (3, None), (4, ""), (5, "tiny"),
-            (6, prose(2000) + " " + long_item[len(long_item) // 2:]), (7, short + " " + short), (8, short[:30])]
+            (6, prose(2000) + " " + long_item[len(long_item) // 2:]), (7, short + " " + short), (8, short[:30]), (9, "A  Tiny, one"), (10, "tinyish untiny")]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").withColumn("item_id", F.lit("own"))
     for block_chars in (2_000_000, 10):
         got = {r.doc_id: [m.item_id for m in r.m]
                for r in docs.withColumn("m", passage_matches(bench, F.col("text"), block_chars=block_chars)).collect()}
-        assert got == {1: [1], 2: [], 3: [], 4: [], 5: [], 6: [1], 7: [2], 8: []}
+        assert got == {1: [1], 2: [], 3: [], 4: [], 5: [4], 6: [1], 7: [2], 8: [], 9: [4], 10: []}
+
+
+def test_short_items_count_as_whole_words():
+    items = [(1, " Red  fox. "), (2, "red fox."), (3, "fox"), (4, prose(20)), (5, " ")]
+    text = "A foxy \n RED\tfox.  Fox"
+    found = sorted(find_short(short_passages(items, 40), text))
+    assert [(n, text[a:b]) for n, a, b, _ in found] == [(0, "RED\tfox."), (1, "RED\tfox."), (2, "fox")]
+    assert short_passages(items[3:], 40) is None
 
 
 def test_parts_of_a_long_item_wherever_they_start():
