@@ -45,22 +45,30 @@ def all_picks_total(scored: Column) -> Column:
     return _sum_ints(F.transform(scored, lambda x: x["score"]))
 
 
-def pool_standings(entries: DataFrame, lookup: DataFrame, rules: Rules = FEED_RULES,
-                   keys: Sequence[str] = TOURNAMENT, stage=None) -> DataFrame:
-    """Score every accepted entry against its tournament's board.
+def score_entries(entries: DataFrame, lookup: DataFrame, rules: Rules = FEED_RULES, keys: Sequence[str] = TOURNAMENT) -> DataFrame:
+    """Accepted entries with their picks' scores and the total of the best ones.
 
     ``lookup`` comes from :func:`teebox.operators.board.score_lookup`: one row
     per board with a key-to-score map, so entries join it many-to-one and
-    their picks are scored in place. Places count entries of the same board
-    with a smaller total, so ties share the lowest place (1, 1, 3). ``stage``
-    (optional) materializes the scored entries, which the place step reads twice.
+    their picks are scored in place.
     """
     joined = entries.select("tournament_id", "entry_id", "name", "picks", "birdies").join(lookup, "tournament_id")
-    scored = joined.select(
+    return joined.select(
         *keys, "entry_id", "name",
         score_picks(F.col("picks"), F.col("score_by_key"), F.col("withdrawal_score")).alias("picks"),
         "birdies",
     ).withColumn("total", best_k_total(F.col("picks"), rules.best))
+
+
+def pool_standings(entries: DataFrame, lookup: DataFrame, rules: Rules = FEED_RULES,
+                   keys: Sequence[str] = TOURNAMENT, stage=None) -> DataFrame:
+    """Score every accepted entry against its tournament's board.
+
+    Places count entries of the same board with a smaller total, so ties share
+    the lowest place (1, 1, 3). ``stage`` (optional) materializes the scored
+    entries, which the place step reads twice.
+    """
+    scored = score_entries(entries, lookup, rules, keys)
     if stage is not None:
         scored = stage(scored)
     placed = place_by_counts(scored, keys, [F.col("total")], "position")

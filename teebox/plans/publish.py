@@ -7,8 +7,6 @@ readers never see a half-written tournament and running twice changes nothing.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from teebox.operators.roster import load_entry_lists
 from teebox.plans.pool import PagePool, Pool
 from teebox.sources.pages import build_field_from_pages
 from teebox.staging import new_folder, staged
+from teebox.streaming.standings import row_digests
 from teebox.streaming.tables import TournamentTable
 
 TOURNAMENT = "tournament_id"
@@ -33,10 +32,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "store")).rstrip("/")
-        self.version = int(time.time() * 1000)
+        self._tables: dict[str, TournamentTable] = {}
 
     def table(self, name: str) -> TournamentTable:
-        return TournamentTable(self.spark, f"{self.root}/{name}")
+        """The table of a name: one object for the whole run, which removes the folders that it replaces."""
+        return self._tables.setdefault(name, TournamentTable(self.spark, f"{self.root}/{name}"))
 
     def read(self, name: str) -> DataFrame | None:
         """Current rows of a table, or None if it was never written."""
@@ -45,8 +45,27 @@ class Store:
     def replace(self, name: str, df: DataFrame, tournaments: DataFrame | None = None) -> None:
         """Replace the rows of ``tournaments`` (default: those in ``df``)."""
         df = staged(df, name) if tournaments is None else df
-        self.version += 1
-        self.table(name).write(df, self.version, df if tournaments is None else tournaments)
+        self.table(name).write(df, self.table(name).last_batch() + 1, df if tournaments is None else tournaments)
+
+    def update(self, name: str, df: DataFrame) -> None:
+        """Bring the tournaments in ``df`` up to date; those whose rows are stored already are not written."""
+        stored, changed = self.read(name), df.select(TOURNAMENT).distinct()
+        if stored is not None:
+            same = row_digests(df, "rows").join(row_digests(stored.select(df.columns), "rows"), [TOURNAMENT, "rows"])
+            changed = changed.join(same, TOURNAMENT, "left_anti")
+        changed = staged(changed, "changed")
+        if not changed.isEmpty():
+            self.replace(name, df.join(changed, TOURNAMENT, "left_semi"), changed)
+
+    def add(self, name: str, df: DataFrame, key: str) -> None:
+        """Add the rows of ``df`` whose ``key`` the table doesn't hold; stored rows stay as they are."""
+        stored = self.read(name)
+        if stored is None:
+            self.replace(name, df, df)
+            return
+        new = staged(df.join(stored, [TOURNAMENT, key], "left_anti"), "new")
+        if not new.isEmpty():
+            self.replace(name, stored.join(new, TOURNAMENT, "left_semi").unionByName(new), new)
 
     def replace_all(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the table's only rows, emptying stored tournaments that it doesn't hold."""
@@ -57,8 +76,7 @@ class Store:
 
     def clear(self, name: str, tournaments: DataFrame) -> None:
         """Empty the given tournaments of a table, if it was ever written."""
-        self.version += 1
-        self.table(name).clear(tournaments, self.version)
+        self.table(name).clear(tournaments, self.table(name).last_batch() + 1)
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Begin a table with ``df``; one that was written before stays as it is."""
@@ -76,6 +94,11 @@ class Store:
         return counts
 
 
+def rejected(intake: DataFrame) -> DataFrame:
+    """Rejected submissions with their reason, as the rejected table holds them."""
+    return intake.where(~F.col("accepted")).drop("accepted", "picks", "birdies", "paid")
+
+
 def publish_pools(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Bring the stored tables of every pool up to date: entries, rejected, feed, scoreboard, scores, standings.
 
@@ -92,7 +115,7 @@ def publish_pools(spark: SparkSession, base_dir: str, root: str | None = None) -
     pages.entries = entries
 
     store.replace_all("entries", entries)
-    store.replace_all("rejected", pool.intake.where(~F.col("accepted")).drop("accepted", "picks", "birdies", "paid"))
+    store.replace_all("rejected", rejected(pool.intake))
     store.replace_all("feed", pool.latest)
     from_feed = (RP.scoreboard_report(pool.board, entries), pool.scores, pool.standings)
     from_pages = (RP.scoreboard_report(pages.board, entries), pages.scores, pages.standings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,10 @@ from teebox.operators import field as FL
 from teebox.operators import graph as G
 from teebox.operators import history as H
 from teebox.operators import intake as I
+from teebox.operators import matching as M
+from teebox.operators import pick_sets as PS
 from teebox.operators import quality as Q
+from teebox.operators import ratings as RA
 from teebox.operators import refresh as R
 from teebox.operators import reports as RP
 from teebox.operators import roster as RO
@@ -28,12 +31,14 @@ from teebox.sources import pages as PG
 from teebox.sources.payloads import read_entry_list_payloads as _read_entry_lists
 from teebox.sources.payloads import read_feed_payloads as _read_feed
 from teebox.sources.tables import table_path
+from teebox.staging import staged
 from teebox.streaming import jobs as ST
 
 # Default moments of the time-dependent reports.
 DEFAULT_REFRESH_AS_OF = datetime(2024, 4, 5, 12, 0, 0, tzinfo=timezone.utc)
 DEFAULT_VISIBLE_AS_OF = datetime(2022, 6, 1, 0, 0, 0, tzinfo=timezone.utc)
 DEFAULT_RESET_BEFORE_SEASON = 2020
+DEFAULT_RANKED_FROM = date(2024, 4, 1)
 
 
 # feed and board
@@ -41,8 +46,11 @@ def read_feed_payloads(spark: SparkSession, base: str) -> DataFrame:
     return Pool(spark, base).feed_rows
 
 
-def latest_feed_rows(spark: SparkSession, base: str) -> DataFrame:
-    return Pool(spark, base).latest
+def latest_feed_rows(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The latest feed rows, written to the feed table below ``root``."""
+    p = Pool(spark, base)
+    PB.Store(spark, root).update("feed", p.latest)
+    return p.latest
 
 
 def current_board(spark: SparkSession, base: str) -> DataFrame:
@@ -57,13 +65,19 @@ def cut_line(spark: SparkSession, base: str) -> DataFrame:
     return Pool(spark, base).cut
 
 
-def adjusted_scores(spark: SparkSession, base: str) -> DataFrame:
-    return Pool(spark, base).scores
+def adjusted_scores(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every board player's pool score, written to the scores table below ``root``."""
+    p = Pool(spark, base)
+    PB.Store(spark, root).update("scores", p.scores)
+    return p.scores
 
 
 # field and entries
-def load_field_files(spark: SparkSession, base: str) -> DataFrame:
-    return Pool(spark, base).field
+def load_field_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The current field files' players, written to the field table below ``root``."""
+    field = staged(Pool(spark, base).field, "field")
+    PB.Store(spark, root).update("field", field)
+    return field
 
 
 def pick_menus(spark: SparkSession, base: str) -> DataFrame:
@@ -83,8 +97,12 @@ def validate_pick_sets(spark: SparkSession, base: str) -> DataFrame:
     return I.validate_pick_sets(Pool(spark, base).tables.submissions)
 
 
-def entry_intake(spark: SparkSession, base: str) -> DataFrame:
-    return Pool(spark, base).intake
+def entry_intake(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every submission accepted or rejected; new ones are added to the entries and rejected tables below ``root``."""
+    p, store = Pool(spark, base).keep_intake(), PB.Store(spark, root)
+    store.add("entries", p.entries, "entry_id")
+    store.add("rejected", PB.rejected(p.intake), "entry_id")
+    return p.intake
 
 
 def entry_window(spark: SparkSession, base: str) -> DataFrame:
@@ -113,9 +131,21 @@ def identical_pick_sets(spark: SparkSession, base: str) -> DataFrame:
     return RP.identical_pick_sets(Pool(spark, base).entries)
 
 
+def picks_made_together(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    return PS.picks_made_together(Pool(spark, base).entries, share)
+
+
 # standings
-def pool_standings(spark: SparkSession, base: str) -> DataFrame:
-    return Pool(spark, base).standings
+def _stored_standings(pool: Pool, root: str | None) -> DataFrame:
+    store = PB.Store(pool.spark, root)
+    store.update("scores", pool.scores)
+    store.update("standings", pool.standings)
+    return pool.standings
+
+
+def pool_standings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Standings from the live feed, written with their scores to the tables below ``root``."""
+    return _stored_standings(Pool(spark, base), root)
 
 
 def standings_with_tiebreaks(spark: SparkSession, base: str) -> DataFrame:
@@ -168,9 +198,12 @@ def player_ownership(spark: SparkSession, base: str) -> DataFrame:
     return RP.player_ownership(Pool(spark, base).keep_intake().entries)
 
 
-def scoreboard_report(spark: SparkSession, base: str) -> DataFrame:
+def scoreboard_report(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The unadjusted board with each player's ownership, written to the scoreboard table below ``root``."""
     p = Pool(spark, base).keep_intake()
-    return RP.scoreboard_report(p.board, p.entries)
+    report = p.stage(RP.scoreboard_report(p.board, p.entries))
+    PB.Store(spark, root).update("scoreboard", report)
+    return report
 
 
 def scoreboard_search(spark: SparkSession, base: str, text: str = "son") -> DataFrame:
@@ -190,8 +223,11 @@ def mark_paid(spark: SparkSession, base: str, root: str | None = None) -> DataFr
     return PB.update_paid_flags(store, p.tables.payments).select("tournament_id", "entry_id", "name", "paid")
 
 
-def entry_report(spark: SparkSession, base: str) -> DataFrame:
-    p = Pool(spark, base).keep_intake()
+def entry_report(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """All entries with the pool's size; their paid flags are brought up to date in the entries table below ``root``."""
+    p, store = Pool(spark, base).keep_intake(), PB.Store(spark, root)
+    store.add("entries", p.entries, "entry_id")
+    PB.update_paid_flags(store, p.tables.payments)
     return RP.entry_report(p.entries, p.tables.payments)
 
 
@@ -218,12 +254,23 @@ def read_entry_list_payloads(spark: SparkSession, base: str) -> DataFrame:
     return _read_entry_lists(Pool(spark, base).tables.entry_lists)
 
 
-def load_entry_lists(spark: SparkSession, base: str) -> DataFrame:
-    return RO.load_entry_lists(Pool(spark, base).tables.entry_lists)
+def load_entry_lists(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Rosters from the latest entry lists, written to the roster table below ``root``."""
+    roster = staged(RO.load_entry_lists(Pool(spark, base).tables.entry_lists), "roster")
+    PB.Store(spark, root).update("roster", roster)
+    return roster
 
 
 def roster_tiers(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
-    return RO.roster_tiers(load_entry_lists(spark, base), limit)
+    return RO.roster_tiers(RO.load_entry_lists(Pool(spark, base).tables.entry_lists), limit)
+
+
+def roster_odds_ranks(spark: SparkSession, base: str, day: date = DEFAULT_RANKED_FROM) -> DataFrame:
+    """Ratings and odds ranks of the rosters of tournaments that start on or after ``day``, from results before it."""
+    p = Pool(spark, base)
+    upcoming = p.tables.tournaments.where(F.col("start_date") >= F.lit(day)).select("tournament_id")
+    roster = RO.load_entry_lists(p.tables.entry_lists.join(upcoming, "tournament_id", "left_semi"))
+    return RA.roster_odds_ranks(roster, RA.player_ratings(RA.past_results(p.latest, p.tables.tournaments, day)))
 
 
 def feed_roster_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -251,6 +298,11 @@ def suggest_aliases(spark: SparkSession, base: str) -> DataFrame:
     return RO.suggest_aliases(p.names, p.field, p.tables.aliases)
 
 
+def link_field_players(spark: SparkSession, base: str) -> DataFrame:
+    p = Pool(spark, base)
+    return M.link_field_players(p.names, p.field)
+
+
 def player_season_summary(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
     return H.player_season_summary(p.latest, p.tables.tournaments)
@@ -349,12 +401,16 @@ def page_board(spark: SparkSession, base: str) -> DataFrame:
     return PG.page_board(Pool(spark, base).tables.board_pages).drop("fetched_at")
 
 
-def build_field_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    return PG.build_field_from_pages(Pool(spark, base).tables.board_pages)
+def build_field_from_pages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Ranked fields from scraped pages, written to the field table below ``root``."""
+    field = staged(PG.build_field_from_pages(Pool(spark, base).tables.board_pages), "field")
+    PB.Store(spark, root).update("field", field.withColumnRenamed("row_ord", "line_no"))
+    return field
 
 
-def standings_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    return PagePool(spark, base).standings
+def standings_from_pages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Standings from scraped leaderboard pages, written with their scores to the tables below ``root``."""
+    return _stored_standings(PagePool(spark, base), root)
 
 
 # streaming
@@ -383,6 +439,14 @@ def throttle_snapshots(spark: SparkSession, base: str, gap_seconds: int = 60) ->
     return ST.throttle_stream(spark, table_path(base, "feed_snapshots"), gap_seconds)
 
 
+def feed_outages(spark: SparkSession, base: str, gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    return ST.feed_outage_stream(spark, table_path(base, "feed_snapshots"), Pool(spark, base).tables.tournaments, gap)
+
+
+def refresh_alarms(spark: SparkSession, base: str, overdue: timedelta = timedelta(hours=1)) -> DataFrame:
+    return ST.refresh_alarms(spark, table_path(base, "feed_snapshots"), Pool(spark, base).tables.tournaments, overdue)
+
+
 def position_changes(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
     kept = p.stage(R.throttle_snapshots(p.tables.feed_snapshots).where("kept"))

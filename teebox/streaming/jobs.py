@@ -10,6 +10,7 @@ later run resumes from the checkpoint without loss or double counting.
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from teebox.functions.names import is_blank
 from teebox.operators import board as B
 from teebox.operators import intake as I
-from teebox.operators import scoring as S
+from teebox.operators import outages as O
 from teebox.operators.refresh import THROTTLE_SCHEMA, throttle_scanner
 from teebox.operators.reports import percent_label
 from teebox.rules import FEED_RULES, Rules
@@ -28,6 +29,7 @@ from teebox.staging import staged
 from teebox.functions.times import parse_feed_time
 from teebox.sources.payloads import FEED_COLUMNS, parse_feed
 from teebox.sources.tables import SCHEMAS
+from teebox.streaming.standings import LiveStandings
 from teebox.streaming.tables import AppendTable, TournamentTable, stream_path
 
 FEED_TABLE_COLUMNS = B.LATEST_COLUMNS
@@ -100,71 +102,33 @@ def live_feed_upsert(spark: SparkSession, snapshots_path: str, max_files: int |
     return current if current is not None else spark.createDataFrame([], FEED_TABLE_SCHEMA)
 
 
-def _row_digests(df: DataFrame, name: str) -> DataFrame:
-    """One text per tournament that changes when its rows do, whatever their order."""
-    hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
-    return df.groupBy("tournament_id").agg(F.concat_ws("/", F.count(F.lit(1)), hashes).alias(name))
-
-
-def input_digests(tournaments: DataFrame, entries: DataFrame, overrides: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(tournament_id, inputs): a digest of everything but the feed that a tournament's standings depend on.
-
-    Covers ``tournaments`` and every tournament with entries or overrides.
-    """
-    spellings = aliases.agg(F.concat_ws("/", F.count(F.lit(1)), F.sum(
-        F.xxhash64(*aliases.columns).cast("decimal(38,0)")))).first()[0]
-    known = tournaments.select("tournament_id", F.lit(None).cast("string").alias("entries"),
-                               F.lit(None).cast("string").alias("overrides"))
-    parts = known.unionByName(_row_digests(entries, "entries"), allowMissingColumns=True).unionByName(
-        _row_digests(overrides, "overrides"), allowMissingColumns=True)
-    return parts.groupBy("tournament_id").agg(
-        F.concat_ws(" ", F.lit(spellings), F.coalesce(F.max("entries"), F.lit("-")),
-                    F.coalesce(F.max("overrides"), F.lit("-"))).alias("inputs"))
-
-
 def live_standings_stream(spark: SparkSession, snapshots_path: str, entries: DataFrame, overrides: DataFrame,
                           aliases: DataFrame, rules: Rules = FEED_RULES, max_files: int | None = None) -> DataFrame:
     """Keep the scores and standings tables current as feed payloads stream in.
 
-    Each micro-batch upserts the feed table, then rebuilds the board, scores
-    and standings of only the tournaments it touched and replaces those
-    tournaments in the scores and standings tables. Once all payloads are
-    consumed, tournaments whose entries, overrides or aliases differ from those
-    that their standings were computed from are rebuilt as well.
+    Each micro-batch upserts the feed table, rebuilds the board of only the
+    tournaments it touched, and scores only the entries that hold a player whose
+    score changed. Tournaments whose entries, overrides or aliases differ from
+    those that their standings were computed from are scored anew.
     """
     root = job_root(spark, "live_standings_stream", snapshots_path)
-    feed_table, scores_table, standings_table, inputs_table = (
-        TournamentTable(spark, f"{root}/{name}") for name in ("feed", "scores", "standings", "inputs"))
-
-    def rebuild(touched: DataFrame, batch_id: int) -> None:
-        def of_touched(df: DataFrame) -> DataFrame:
-            return df.join(touched, "tournament_id", "left_semi")
-
-        feed = feed_table.read(FEED_TABLE_COLUMNS)
-        feed = feed if feed is not None else spark.createDataFrame([], FEED_TABLE_SCHEMA)
-        board = staged(B.current_board(of_touched(feed), of_touched(overrides)), "board")
-        cut = B.cut_line(board, rules)
-        scores = staged(B.adjusted_scores(board, aliases, rules, cut=cut), "scores")
-        standings = S.pool_standings(of_touched(entries), staged(B.score_lookup(scores, cut), "lookup"), rules)
-        scores_table.write(scores, batch_id, touched)
-        standings_table.write(standings.select(*STANDINGS_COLUMNS), batch_id, touched)
-        # last, so that an interrupted rebuild is done again
-        inputs_table.write(input_digests(touched, of_touched(entries), of_touched(overrides), aliases), batch_id, touched)
+    feed_table = TournamentTable(spark, f"{root}/feed")
+    standings = LiveStandings(spark, root, entries, overrides, aliases, rules)
+
+    def feed() -> DataFrame:
+        rows = feed_table.read(FEED_TABLE_COLUMNS)
+        return rows if rows is not None else spark.createDataFrame([], FEED_TABLE_SCHEMA)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rebuild(upsert_feed(feed_table, batch, batch_id), batch_id)
+        touched = upsert_feed(feed_table, batch, batch_id)
+        standings.refresh(feed(), touched, batch_id)
 
+    standings.catch_up(feed(), only_known=True)
     _run(read_landed_stream(spark, snapshots_path, "feed_snapshots", max_files).writeStream.foreachBatch(each),
          f"{root}/checkpoint")
-    done = inputs_table.read(["tournament_id", "inputs"])
-    done = done if done is not None else spark.createDataFrame([], "tournament_id BIGINT, inputs STRING")
-    now = input_digests(done, entries, overrides, aliases)
-    changed = staged(now.join(done, ["tournament_id", "inputs"], "left_anti").select("tournament_id"), "changed")
-    if not changed.isEmpty():
-        # numbered as the last batch: later than its writes, earlier than those of the next one
-        rebuild(changed, inputs_table.last_batch())
-    current = standings_table.read(STANDINGS_COLUMNS)
-    return current if current is not None else spark.createDataFrame([], STANDINGS_SCHEMA)
+    standings.catch_up(feed(), only_known=False)
+    current = standings.read()
+    return current.select(STANDINGS_COLUMNS) if current is not None else spark.createDataFrame([], STANDINGS_SCHEMA)
 
 
 def _intake_stream(spark: SparkSession, submissions_path: str, field_lookup: DataFrame, tournaments: DataFrame,
@@ -256,3 +220,63 @@ def throttle_stream(spark: SparkSession, snapshots_path: str, gap_seconds: int =
 
     _run(flagged.writeStream.outputMode("append").foreachBatch(each), f"{root}/checkpoint")
     return out_table.read(THROTTLE_SCHEMA)
+
+
+def feed_outage_stream(spark: SparkSession, snapshots_path: str, tournaments: DataFrame, gap: timedelta = timedelta(hours=6),
+                       max_files: int | None = None) -> DataFrame:
+    """When each tournament's feed fell silent during play, from all payloads that have streamed in.
+
+    Each micro-batch adds its fetch times to a table; outages are worked out from the
+    whole table, so a payload that comes late still ends the outage that it belongs to.
+    """
+    root = job_root(spark, "feed_outages", snapshots_path)
+    fetches = AppendTable(spark, f"{root}/fetches")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fetches.write(parse_feed(batch).select("tournament_id", "snapshot_id", "fetched_at", "usable").distinct(), batch_id)
+
+    _run(read_landed_stream(spark, snapshots_path, "feed_snapshots", max_files).writeStream.foreachBatch(each), f"{root}/checkpoint")
+    return O.feed_outages(fetches.read(O.FETCHES), tournaments, gap)
+
+
+ALARMS = "tournament_id BIGINT, last_fetched_at TIMESTAMP, due_at TIMESTAMP"
+
+
+def refresh_alarms(spark: SparkSession, snapshots_path: str, tournaments: DataFrame, overdue: timedelta = timedelta(hours=1),
+                   max_files: int | None = None) -> DataFrame:
+    """One alarm for each time that a tournament in play went without a usable payload for longer than ``overdue``.
+
+    A timer in each tournament's state is set anew by every payload. It fires once the
+    stream's clock, the latest fetch of any tournament, has passed it; payloads that come
+    later don't take an alarm back.
+    """
+    root = job_root(spark, f"refresh_alarms_{int(overdue.total_seconds())}", snapshots_path)
+    alarms = AppendTable(spark, f"{root}/alarms")
+    fetches = parse_feed(read_landed_stream(spark, snapshots_path, "feed_snapshots", max_files)).where("usable").select(
+        "tournament_id", "fetched_at").withWatermark("fetched_at", "0 seconds")
+
+    def per_tournament(key, frames, state):
+        wait = pd.Timedelta(overdue)
+        last = pd.Timestamp(state.get[0]) if state.exists else None
+        if state.hasTimedOut:
+            state.update((last.to_pydatetime(), True))
+            yield pd.DataFrame({"tournament_id": [key[0]], "last_fetched_at": [last], "due_at": [last + wait]})
+            return
+        rung = state.get[1] if state.exists else False
+        missed = []
+        for at in sorted(at for frame in frames for at in frame["fetched_at"]):
+            if last is None or at > last:
+                if last is not None and at - last > wait and not rung:
+                    missed.append(last)
+                last, rung = at, False
+        state.update((last.to_pydatetime(), rung))
+        due = int((last + wait).timestamp() * 1000)
+        if not rung:
+            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"tournament_id": [key[0]] * len(missed), "last_fetched_at": missed, "due_at": [at + wait for at in missed]})
+
+    rung = fetches.groupBy("tournament_id").applyInPandasWithState(
+        per_tournament, ALARMS, "last TIMESTAMP, rung BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
+    _run(rung.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: alarms.write(batch, batch_id)), f"{root}/checkpoint")
+    play = tournaments.select("tournament_id", "go_live", F.date_add("end_date", 1).cast("timestamp").alias("over"))
+    return alarms.read(ALARMS).join(play, "tournament_id").where("due_at >= go_live AND due_at < over").drop("go_live", "over")

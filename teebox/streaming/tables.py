@@ -13,22 +13,11 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is no such path. Every other failure is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for either a folder or a single file.
 
@@ -39,34 +28,71 @@ def stream_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+class Manifest:
+    """The committed writes of a table: one small file for each, merged into one file now and then.
+
+    Layout: ``root/manifest/N/*.parquet``. Writes are appended to the latest N. Once it
+    holds ``MERGE_FILES`` files, N+1 begins with the rows that still count; a reader
+    takes the latest N whose first write is complete.
+    """
+
+    MERGE_FILES = 50
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, f"{root}/manifest", schema, list(keys)
+
+    def _list(self, path: str, ending: str = "") -> list[str]:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
+        return [name for name in names if name.endswith(ending)]
+
+    def _latest(self) -> int | None:
+        numbers = sorted((int(name) for name in self._list(self.path) if name.isdigit()), reverse=True)
+        return next((n for n in numbers if "_SUCCESS" in self._list(f"{self.path}/{n}")), None)
+
+    def read(self) -> DataFrame | None:
+        """All committed writes that may still count, or None before the first."""
+        latest = self._latest()
+        return None if latest is None else self.spark.read.schema(self.schema).parquet(f"{self.path}/{latest}")
+
+    def add(self, rows: DataFrame, keep_from: int) -> None:
+        """Commit ``rows``. Earlier rows still count if they are their key's latest, or were before batch ``keep_from``."""
+        latest = self._latest()
+        if latest is not None and len(self._list(f"{self.path}/{latest}", ".parquet")) >= self.MERGE_FILES:
+            before = self.read()
+            newest = lambda part: part.groupBy(*self.keys).agg(F.max(F.struct("batch", "committed_at", "attempt")).alias("_w")).select(
+                *self.keys, "_w.committed_at", "_w.attempt")
+            kept = newest(before).union(newest(before.where(F.col("batch") < keep_from))).distinct()
+            rows = before.join(kept, [*self.keys, "committed_at", "attempt"], "left_semi").select(rows.columns).union(rows)
+            latest += 1
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/{latest or 0}")
+
+
 class TournamentTable:
     """A table partitioned by tournament where each write replaces whole tournaments.
 
-    Layout: ``root/data/batch=N/attempt=A/tournament_id=T/*.parquet`` plus an
-    append-only manifest ``root/manifest`` with one row per tournament and write.
+    Layout: ``root/data/batch=N/attempt=A/tournament_id=T/*.parquet`` plus a
+    ``Manifest`` with one row per tournament and write.
     The current rows of a tournament are those of its latest committed write, and
     only folders that hold current rows are listed and read. Folders that this
     object wrote are removed once no batch that may still be replayed needs them.
     """
 
-    MANIFEST = "tournament_id BIGINT, batch BIGINT, attempt STRING, committed_at TIMESTAMP, schema STRING"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.manifest = Manifest(spark, self.root, "tournament_id BIGINT, batch BIGINT, attempt STRING, committed_at TIMESTAMP, schema STRING",
+                                 ["tournament_id"])
         self._own_folders: set[tuple[int, str]] = set()
 
     @property
     def data_path(self) -> str:
         return f"{self.root}/data"
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
     def current_writes(self, before_batch: int | None = None) -> DataFrame | None:
         """(tournament_id, batch, attempt, schema) of each tournament's latest committed write."""
-        manifest = read_if_written(self.spark, self.MANIFEST, self.manifest_path)
+        manifest = self.manifest.read()
         if manifest is None:
             return None
         if before_batch is not None:
@@ -98,12 +124,12 @@ class TournamentTable:
     def write(self, df: DataFrame, batch: int, tournaments: DataFrame) -> None:
         """Replace the rows of ``tournaments`` with ``df`` (which may hold no rows for some of them)."""
         attempt = "a" + uuid.uuid4().hex
-        df.write.mode("errorifexists").partitionBy("tournament_id").parquet(self._folder(batch, attempt))
+        # small tournaments share a task and get one file each; large ones are split over tasks
+        df.hint("rebalance", "tournament_id").write.mode("errorifexists").partitionBy("tournament_id").parquet(self._folder(batch, attempt))
         committed = datetime.now(timezone.utc)
-        (tournaments.select("tournament_id").distinct()
-         .select("tournament_id", F.lit(batch).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"),
-                 F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(df.schema.json()).alias("schema"))
-         .coalesce(1).write.mode("append").parquet(self.manifest_path))
+        self.manifest.add(tournaments.select("tournament_id").distinct().select(
+            "tournament_id", F.lit(batch).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"),
+            F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(df.schema.json()).alias("schema")), keep_from=batch)
         self._own_folders.add((batch, attempt))
         self._remove_replaced(batch)
 
@@ -132,23 +158,23 @@ class TournamentTable:
 class AppendTable:
     """An append-only table written once per micro-batch; replays replace their batch.
 
-    Layout: ``root/data/batch=N/attempt=A/*.parquet`` and a manifest of
+    Layout: ``root/data/batch=N/attempt=A/*.parquet`` and a ``Manifest`` of
     committed (batch, attempt); readers take the latest attempt of each batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.manifest = Manifest(spark, self.root, "batch BIGINT, attempt STRING, committed_at TIMESTAMP", ["batch"])
 
     def write(self, df: DataFrame, batch: int) -> None:
         attempt = "a" + uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.root}/data/batch={batch}/attempt={attempt}")
         committed = datetime.now(timezone.utc)
-        self.spark.createDataFrame([(batch, attempt, committed)], "batch BIGINT, attempt STRING, committed_at TIMESTAMP") \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        self.manifest.add(self.spark.createDataFrame([(batch, attempt, committed)], self.manifest.schema), keep_from=batch)
 
     def read(self, schema: str, before_batch: int | None = None) -> DataFrame:
-        manifest = read_if_written(self.spark, "batch BIGINT, attempt STRING, committed_at TIMESTAMP", f"{self.root}/manifest")
+        manifest = self.manifest.read()
         if manifest is None:
             return self.spark.createDataFrame([], schema)
         if before_batch is not None:
@@ -158,6 +184,5 @@ class AppendTable:
         data = self.spark.read.option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
         data = data.withColumn("batch", F.col("batch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
         rows = data.join(writes, ["batch", "attempt"], "left_semi")
-        names = [f.split()[0] for f in schema.split(",")]
-        return rows.select(*[n.strip() for n in names])
+        return rows.select(*StructType.fromDDL(schema).names)
 

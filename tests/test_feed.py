@@ -1,7 +1,10 @@
 """Feed payload parsing, upserts and the refresh throttle on made-up payloads."""
 
+import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from teebox.operators import board as B
 from teebox.operators import refresh as R
 from teebox.sources.payloads import read_feed_payloads, unusable_feed_counts
@@ -70,3 +73,19 @@ def test_only_whole_valid_payloads_count_and_odd_elements_lose_only_themselves(s
         (1, None, None, None, None, None, None), (2, None, None, None, None, None, None),
         (3, 3, None, None, "active", None, None), (4, 4, "7", None, None, None, "-5")]
     assert unusable_feed_counts(snaps).first().unusable == 3
+
+
+@pytest.mark.parametrize("gap", [60, 4000])
+def test_throttle_equals_the_rule_applied_in_order(spark, gap):
+    rng = random.Random(gap)
+    times = {t: [rng.choice([1, 30, 60, 61, 3600, 20_000]) * rng.randrange(0, 40) for _ in range(150)] for t in (1, 2)}
+    rows = [(1000 * t + i, t, datetime(2024, 4, 5) + timedelta(seconds=s), payload([])) for t, of in times.items() for i, s in enumerate(of)]
+    wanted = set()
+    for t in times:
+        last = None
+        for snapshot, _, at, _ in sorted((r for r in rows if r[1] == t), key=lambda r: (r[2], r[0])):
+            if last is None or at - last > timedelta(seconds=gap):
+                wanted.add(snapshot)
+                last = at
+    got = R.throttle_snapshots(snapshots(spark, rows), gap).collect()
+    assert len(got) == 300 and {r.snapshot_id for r in got if r.kept} == wanted

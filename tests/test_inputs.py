@@ -31,9 +31,10 @@ def test_named_entities_and_unicode_space(spark):
 def test_unreadable_manifest_raises_and_keeps_rows(spark, scratch):
     table = TournamentTable(spark, f"{scratch}/feed")
     assert table.current_writes() is None
-    os.makedirs(table.manifest_path)
-    with open(f"{table.manifest_path}/part-0.parquet", "w") as file:
-        file.write("not a Parquet file")
+    os.makedirs(f"{table.manifest.path}/0")
+    for name, content in (("part-0.parquet", "not a Parquet file"), ("_SUCCESS", "")):
+        with open(f"{table.manifest.path}/0/{name}", "w") as file:
+            file.write(content)
     with pytest.raises(Exception, match="(?i)parquet"):
         table.current_writes().collect()
 

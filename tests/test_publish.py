@@ -6,7 +6,8 @@ import pytest
 
 from teebox.plans import queries as Q
 from teebox.plans.publish import Store
-from tests.small_pool import write_tables
+from tests.small_pool import ENTERED, at, write_tables
+from tests.test_pages import POSITIONAL, RANKINGS
 
 
 def rows_of(df, *columns):
@@ -66,3 +67,54 @@ def test_replaced_folders_go_and_the_state_before_a_replayed_batch_stays(spark,
     assert sorted(os.listdir(os.path.join(scratch, "t", "data", "batch=0"))) == []
     table.clear(df, 4)
     assert table.read().count() == 0
+
+
+WRITTEN = {
+    "entry_intake": ("entries", "rejected"), "pool_standings": ("scores", "standings"), "standings_from_pages": ("scores", "standings"),
+    "adjusted_scores": ("scores",), "scoreboard_report": ("scoreboard",), "entry_report": ("entries",), "latest_feed_rows": ("feed",),
+    "load_field_files": ("field",), "build_field_from_pages": ("field",), "load_entry_lists": ("roster",)}
+
+
+@pytest.mark.parametrize("job", sorted(WRITTEN))
+def test_jobs_store_their_tables_and_a_second_run_changes_nothing(spark, folder, scratch, job):
+    if job == "build_field_from_pages":
+        folder = write_tables(spark, os.path.join(scratch, "paged"), board_pages=[
+            (k, 5, kind, at(10, 0), "u", html) for k, (kind, html) in enumerate([("positional", POSITIONAL), ("rankings", RANKINGS)])])
+    root = os.path.join(scratch, "pool")
+    store = Store(spark, root)
+    first = getattr(Q, job)(spark, folder, root).withColumnRenamed("row_ord", "line_no")
+    for name in WRITTEN[job]:
+        rows = store.read(name)
+        shared = [c for c in first.columns if c in rows.columns and c not in ("paid",)]
+        if len(shared) > 1:  # the table holds the rows that the job returns
+            assert {repr(r) for r in rows.select(shared).collect()} <= {repr(r) for r in first.select(shared).collect()}
+        assert rows.count() > 0
+    before = files_below(root)
+    getattr(Q, job)(spark, folder, root).count()
+    assert files_below(root) == before
+
+
+def test_stored_paid_flags_and_other_tournaments_stay(spark, folder, scratch):
+    root = os.path.join(scratch, "pool")
+    Q.entry_report(spark, folder, root)
+    paid = rows_of(Store(spark, root).read("entries"), "entry_id", "paid")
+    assert paid == [(101, True), (102, False), (103, False), (201, False)]
+    later = write_tables(spark, os.path.join(scratch, "later"), submissions=[
+        (900, 2, ENTERED, "New One", "n@x.test", *[f"Pat {c}" for c in "ABCUVW"], "9")])
+    Q.entry_intake(spark, later, root)
+    assert rows_of(Store(spark, root).read("entries"), "entry_id", "paid") == [*paid, (900, False)]
+
+
+def test_versions_never_fall_and_manifest_is_merged(spark, scratch, monkeypatch):
+    from teebox.streaming.tables import Manifest
+
+    monkeypatch.setattr(Manifest, "MERGE_FILES", 3)
+    root = os.path.join(scratch, "pool")
+    for n in range(8):
+        store = Store(spark, root)  # a run of its own
+        store.replace("t", spark.createDataFrame([(n % 2, n)], "tournament_id BIGINT, n INT"))
+        assert store.table("t").last_batch() == n + 1
+    assert rows_of(Store(spark, root).read("t"), "n") == [(6,), (7,)]
+    assert rows_of(Store(spark, root).table("t").read(before_batch=8), "n") == [(5,), (6,)]
+    folders = sorted(os.listdir(os.path.join(root, "t", "manifest")))
+    assert len(folders) > 1 and len([f for f in files_below(os.path.join(root, "t", "manifest", folders[-1]))]) <= 3
