@@ -57,6 +57,13 @@ class Pool:
         self.tables.submissions = self.tables.submissions.where(F.col("submitted_at") <= at)
         return self
 
+    def as_of_each(self, moments: DataFrame) -> Pool:
+        """Only what had arrived by each tournament's own moment: (tournament_id, moment)."""
+        for name, arrived in (("feed_snapshots", "fetched_at"), ("overrides", "entered_at"), ("submissions", "submitted_at")):
+            rows = getattr(self.tables, name)
+            setattr(self.tables, name, rows.join(moments, "tournament_id").where(F.col(arrived) <= F.col("moment")).select(rows.columns))
+        return self
+
     # feed side
     @cached_property
     def feed_rows(self) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from teebox.operators import approx as AP
 from teebox.operators import board as B
+from teebox.operators import chances as C
+from teebox.operators import feed_history as HI
 from teebox.operators import field as FL
 from teebox.operators import graph as G
 from teebox.operators import history as H
@@ -53,6 +55,15 @@ def latest_feed_rows(spark: SparkSession, base: str, root: str | None = None) ->
     return p.latest
 
 
+def board_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Each player's changes on the feed; the history table below ``root`` is extended by the payloads of the folder."""
+    store = PB.Store(spark, root)
+    stored = store.read("history")
+    history = staged(HI.board_history(Pool(spark, base).feed_rows, stored), "history")
+    store.update("history", history)
+    return history
+
+
 def current_board(spark: SparkSession, base: str) -> DataFrame:
     return Pool(spark, base).board
 
@@ -462,6 +473,14 @@ def standings_as_of(spark: SparkSession, base: str, as_of: datetime = DEFAULT_RE
     return p.standings.join(refreshed.withColumnRenamed("last_refreshed_at", "refreshed_at"), "tournament_id")
 
 
+def win_chances(spark: SparkSession, base: str, hours: int = 72, spread: float = 3.0) -> DataFrame:
+    """Each entry's chance of winning its pool, as it stood ``hours`` after the tournament went live."""
+    p = Pool(spark, base)
+    moments = p.tables.tournaments.select("tournament_id", (F.col("go_live") + F.lit(timedelta(hours=hours))).alias("moment"))
+    p = p.as_of_each(moments)
+    return C.win_chances(p.standings, C.open_boards(p.board, p.names, p.latest, p.cut), spread, p.rules)
+
+
 def feed_page_differences(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
     payloads = R.usable_payloads(p.tables.feed_snapshots).select("tournament_id", "fetched_at")

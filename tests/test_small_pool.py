@@ -9,8 +9,9 @@ from datetime import datetime
 
 import pytest
 
+from teebox.operators.intake import one_entry_per_person
 from teebox.plans import queries as Q
-from tests.small_pool import ENTERED, LETTERS, at, write_tables
+from tests.small_pool import ENTERED, LETTERS, LIVE, at, write_tables
 
 PICKS = ["Pat A", "Pat B", "Pat C", "Pat U", "Pat V", "Pat W"]
 BO_PICKS = ["Pat A", "Pat B", "Pat D", "Pat U", "Pat V", "Pat X"]
@@ -24,6 +25,7 @@ EXPECTED = {
     "champions": ("tournament_id tournament_name season entry_id name total entries",
                   [(1, "Spring Cup", 2024, 103, "Cy Cedar", -27, 3)]),
     "check_constraints": ("tournament_id source rule violations", [(1, "feed", "unusable_payload", 1)]),
+    "cut_detected_at": ("tournament_id first_cut_snapshot first_cut_at", [(1, 12, at(10, 2))]),
     "entrant_history": ("entrant pools entries wins best_place avg_place",
                         [("ann@x.test", 1, 1, 0, 2, 2.0), ("bo@x.test", 1, 1, 0, 3, 3.0), ("cy@x.test", 1, 1, 1, 1, 1.0)]),
     "entry_history_by_email": (
@@ -42,6 +44,12 @@ EXPECTED = {
     "entry_report": ("entry_id name golfer1 golfer3 golfer6 birdies paid pool_size", [
         (101, "Ann Ash", "Pat A", "Pat C", "Pat W", 18, True, 3), (102, "Bo Birch", "Pat A", "Pat D", "Pat X", 21, False, 3),
         (103, "Cy Cedar", "Pat A", "Pat C", "Pat W", 21, False, 3), (201, "Ann Ash", "Pat A", "Pat C", "Pat W", 10, False, 1)]),
+    "entry_window": ("submission_id on_time seconds_before", [
+        *[(i, True, 28 * 3600) for i in (101, 102, 103, 105)], (104, False, -21 * 3600), (201, True, 27 * 3600), (301, True, 3 * 86400)]),
+    # payload 13, five minutes past ten, failed
+    "feed_outages": ("tournament_id started_at ended_at failed", [
+        (1, LIVE, at(9, 50), 0), (1, at(10, 2), datetime(2024, 4, 8), 1), (2, LIVE, datetime(2024, 4, 8), 0),
+        (3, datetime(2019, 4, 4), datetime(2019, 4, 8), 0)]),
     "feed_page_differences": ("page_id key side feed_score page_score feed_fetched_at", [
         (301, "patb", "both", "-8", "-7", at(10, 2)), (301, "patc", "feed_only", "-8", None, at(10, 2)),
         (301, "pato", "feed_only", "WD", None, at(10, 2)), (301, "patq", "page_only", None, "1", at(10, 2)),
@@ -64,6 +72,8 @@ EXPECTED = {
         ("pata", -13, 3, 100.0), ("pata", -4, 0, 0.0), ("patb", -8, 3, 100.0), ("patc", -8, 2, 200 / 3), ("pato", 5, 0, 0.0),
         ("patu", 0, 3, 100.0), ("patv", 2, 3, 100.0), ("patw", 5, 2, 200 / 3), ("patx", 5, 1, 100 / 3), ("patzed", 3, 0, 0.0)]),
     "payment_reconciliation": ("tournament_id name payments suggested", [(1, "bo birch", 2, "Bo Birch"), (3, "Old Name", 1, None)]),
+    "pick_menus": ("tournament_id tier menu_ord player rank", [
+        (t, 1 + (i > 20), i - 20 * (i > 20), f"Pat {c}", i) for t in (1, 2) for i, c in enumerate(LETTERS, 1)]),
     "pick_popularity_by_season": ("key picks pools share", [
         ("pata", 4, 2, 4 / 24), ("patb", 4, 2, 4 / 24), ("patc", 3, 2, 3 / 24), ("patd", 1, 1, 1 / 24), ("patu", 4, 2, 4 / 24),
         ("patv", 4, 2, 4 / 24), ("patw", 3, 2, 3 / 24), ("patx", 1, 1, 1 / 24)]),
@@ -75,14 +85,22 @@ EXPECTED = {
         (101, 9, None, None, None), (101, 10, 1, None, None), (101, 12, 1, 1, 0), (102, 9, None, None, None),
         (102, 10, 1, None, None), (102, 12, 3, 1, -2), (103, 9, None, None, None), (103, 10, 1, None, None), (103, 12, 1, 1, 0)]),
     "pot_summary": ("tournament_id entries paid_entries collected owed", [(1, 3, 1, 25, 50), (2, 1, 0, 0, 25)]),
+    "prize_fund_by_tour": ("tour_id season fund_currency tour_name tournaments total_fund unknown", [
+        (1, 2019, "USD", None, 1, 9, 0), (1, 2024, "USD", "Main", 2, 200, 0)]),
     "publish_pools": ("tournament_id table_name rows source", [
         (1, "entries", 3, None), (1, "feed", 8, None), (1, "rejected", 2, None), (1, "scoreboard", 9, "feed"),
         (1, "scores", 9, "feed"), (1, "standings", 3, "feed"), (2, "entries", 1, None), (2, "scoreboard", 2, "pages"),
         (2, "scores", 2, "pages"), (2, "standings", 1, "pages"), (3, "rejected", 1, None)]),
+    "read_entry_list_payloads": ("payload_id item_ord player_id last_name tournament_name", [
+        (501, 1, 1, "A", "Spring Cup"), (501, 2, 2, "B", "Spring Cup"), (501, 3, 50, "Nobody", "Spring Cup")]),
+    "read_schedule": ("tournament_id name tour_name season prize_fund_amount", [
+        (1, "Spring Cup", "Main", 2024, 100), (2, "Lake Open", "Main", 2024, 100), (3, "Old Cup", None, 2019, 9)]),
     "reconcile_names": ("key side", [(k, "field_only") for k in NOT_ON_BOARD] + [("patzed", "board_only")]),
     "reset_tournaments": ("submission_id", [(101,), (101,), (102,), (103,), (104,), (105,), (201,)]),
     "roster_field_diff": ("key side player_id", [(f"pat{c.lower()}", "field_only", None) for c in LETTERS[2:]]
                           + [("patnobody", "roster_only", 50)]),
+    # the old tournament has no results
+    "roster_odds_ranks": ("tournament_id player_id rating odds_rank", [(1, p, None, 21) for p in (1, 2, 50)]),
     "roster_tiers": ("player_id tier", [(1, 2), (2, 2), (50, 2)]),
     "scoreboard_report": ("tournament_id row_ord pos player to_par owned", [
         (1, 1, "1", "Pat A", "-10", "100%"), (1, 2, "2", "Pat B", "-8", "100%"), (1, 3, "2", "Pat C", "-8", "67%"),
@@ -95,6 +113,7 @@ EXPECTED = {
         (3, "overrides", False, 1, 1), (3, "payments", False, 1, 1), (3, "submissions", False, 1, 1)]),
     "snapshot_health": ("rows payloads usable failed relanded stale first_fetch last_fetch",
                         [(6, 5, 4, 1, 1, 0, at(9, 50), at(10, 5))]),
+    "stale_tournaments": ("tournament_id last_refreshed_at due", [(1, at(10, 2), True), (2, None, True), (3, None, True)]),
     # tournament 1 from its page: A -13, B -7, everyone absent 0
     "standings_from_pages": ("tournament_id entry_id total position", [(1, 101, -20, 1), (1, 102, -20, 1), (1, 103, -20, 1),
                                                                        (2, 201, -7, 1)]),
@@ -105,6 +124,9 @@ EXPECTED = {
     "tournament_summary": ("tournament_id field_size accepted rejected has_cut penalty winning_total leaders", [
         (1, 24, 3, 2, True, 5, -27, 2), (2, 24, 1, 0, None, None, None, 0), (3, 0, 0, 1, False, 1, None, 0)]),
     "unmatched_picks": ("tournament_id pick key entries slots", [(1, "Pat D", "patd", 1, 1)]),
+    # nobody has holes left to play
+    "win_chances": ("tournament_id entry_id position win_chance expected_total", [
+        (1, 101, 1, 1.0, -27.0), (1, 102, 3, 0.0, -14.0), (1, 103, 1, 1.0, -27.0)]),
     "unpaid_entries": ("tournament_id entry_id name", [(1, 102, "Bo Birch"), (1, 103, "Cy Cedar"), (2, 201, "Ann Ash")]),
 }
 
@@ -142,3 +164,17 @@ def test_picks_show_after_the_tournament_goes_live(spark, folder):
     assert rows_of(before, "entry_id visible picks") == [(i, False, None) for i in (101, 102, 103, 201)]
     after = Q.visible_picks(spark, folder, at(9, 0)).where("tournament_id = 1")
     assert rows_of(after, "entry_id visible picks") == [(101, True, PICKS), (102, True, BO_PICKS), (103, True, PICKS)]
+
+
+def test_each_person_keeps_the_earliest_entry(spark):
+    rows = [(1, 1, at(9, 0), "Ann Ash", "ann@x.test"), (1, 2, at(8, 0), " ann ash", "ANN@x.test "), (1, 4, at(8, 0), "Ann Ash", "ann@x.test"),
+            (1, 5, at(7, 0), "Ann Ash", None), (1, 6, at(6, 0), "Ann Ash", "other@x.test"), (2, 7, at(9, 0), "Ann Ash", "ann@x.test"),
+            (1, 8, at(9, 0), "Ann Ash", None)]
+    entries = spark.createDataFrame(rows, "tournament_id BIGINT, entry_id BIGINT, submitted_at TIMESTAMP, name STRING, email STRING")
+    got = rows_of(one_entry_per_person(entries), "entry_id kept first_entry_id")
+    assert got == [(1, False, 2), (2, True, 2), (4, False, 2), (5, True, 5), (6, True, 6), (7, True, 7), (8, False, 5)]
+
+
+def test_a_refresh_is_due_after_more_than_the_gap(spark, folder):
+    due = lambda second: rows_of(Q.stale_tournaments(spark, folder, at(10, 3, second)).where("tournament_id = 1"), "due")
+    assert (due(0), due(1)) == ([(False,)], [(True,)])
