@@ -3,15 +3,18 @@
 A page becomes a tree: elements that HTML lets authors leave open are closed where the
 next one implies it. The tree is then rendered in order: what is not visible is left
 out, blocks start new lines and paragraphs stand apart, list items get their markers,
-and the cells of a table's columns are aligned.
+and the cells of a table's columns are aligned. Style rules in the page count if their
+selectors are made of tags, classes and ids, also nested ones.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
+from textwrap import wrap
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +24,7 @@ from teebox.llm.batches import bound_batches
 from teebox.llm.media_queries import on_screen
 
 VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg select textarea".split())
+UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas defs desc metadata symbol".split())
 #: Elements that a page's head may hold; anything else ends it.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks that stand apart by a blank line, and those that only start a new line.
@@ -34,13 +37,15 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           **{x: ({"tr", "thead", "tbody", "tfoot", "caption"}, {"table"}) for x in ("thead", "tbody", "tfoot")},
           "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"})}
 _ENDS_P = ({"p"}, {"td", "th", "li", "div", "table", "button"})
-_HIDING = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 _DECLARED = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([a-z-]+)([^;]*)", re.I)
 #: Comments and strings of a style sheet, which may hold braces.
 _ASIDE = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*'|<!--|-->""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-#: Table cells wider than this don't widen their column.
+_COMPOUND = re.compile(r"(?:[\w-]+|\*)?(?:[.#][\w-]+)*")
+#: Lines of table cells longer than this are wrapped if another cell follows.
 WIDEST_CELL = 60
+#: A tag that may begin here, whether or not it ends.
+_TAG = re.compile(r"<[a-zA-Z/!?]")
 
 
 class Tree(HTMLParser):
@@ -50,20 +55,27 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root: list = ["", {}, []]
         self.open = [self.root]
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
         self.styles: list[list] = []
 
+    def read(self, html: str) -> None:
+        """Take a whole page. A tag that never ends is no text."""
+        stop = html.rfind(">") + 1
+        cut = _TAG.search(html, stop)
+        self.feed(html[:cut.start() if cut else len(html)])
+        self.close()
+
     def _close(self, tags: set[str], scopes: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth][0]
-            if tag in tags:
-                del self.open[depth:]
-                return
-            if tag in scopes:
-                return
+        deepest = lambda names: max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+        depth = deepest(tags)
+        if depth and depth >= deepest(scopes):
+            for tag, *_ in self.open[depth:]:
+                self.depths[tag].pop()
+            del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._close({"head"}, set())
         if tag in BLOCKS:
             self._close(*_ENDS_P)
         if tag in CLOSES:
@@ -73,6 +85,7 @@ class Tree(HTMLParser):
         if tag == "style" and on_screen(node[1].get("media") or ""):
             self.styles.append(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,7 +96,7 @@ class Tree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and _SPACE.sub("", data):
-            self.open.pop()
+            self._close({"head"}, set())
         self.open[-1][2].append(data)
 
 
@@ -102,29 +115,66 @@ def _rules(css: str) -> Iterator[tuple[str, str]]:
                 yield name, text
 
 
-def _hidden_selectors(styles: list[list]) -> set[str]:
-    """Tags, .classes and #ids that the page's own style rules hide; longer selectors are left out.
+class Styles:
+    """The page's own rules about display and visibility, matched while elements are entered from the outside in.
 
-    The last rule for a selector decides, since pages hide for small screens what they show on others.
+    Each rule's selector is a chain of compounds. An element keeps which links of which
+    chains end at it or above it, so matching doesn't look back up the tree.
     """
-    told: dict[tuple[str, str], tuple[bool, bool]] = {}  # whether it is important, and whether it hides
-    for _, _, children in styles:
-        for names, rule in _rules("".join(c for c in children if isinstance(c, str))):
-            declared = _DECLARED.findall(rule)
-            for name in names.split(",") if declared else ():
-                if re.fullmatch(r"\s*[.#]?[\w-]+\s*", name):
-                    for kind, value, rest in declared:
-                        key, important = (name.strip(), kind.lower()), "!important" in rest.lower().replace(" ", "")
-                        if important or not told.get(key, (False,))[0]:
-                            told[key] = important, _HIDING.search(f"{kind}:{value}") is not None
-    return {name for (name, _), (_, hides) in told.items() if hides}
-
-
-def _visible(tag: str, attrs: dict[str, str | None], hidden: set[str]) -> bool:
-    if tag in UNSEEN or "hidden" in attrs or _HIDING.search(attrs.get("style") or ""):
-        return False
-    names = {tag, "#" + (attrs.get("id") or "").lower(), *("." + c for c in (attrs.get("class") or "").lower().split())}
-    return not hidden or not names & hidden
+
+    def __init__(self, styles: list[list]):
+        self.links: defaultdict[str, list[tuple[int, int]]] = defaultdict(list)
+        self.chains: list[list[tuple[str, frozenset[str]]]] = []
+        self.declared: list[list[tuple[str, str, bool]]] = []
+        for _, _, children in styles:
+            for selectors, rule in _rules("".join(c for c in children if isinstance(c, str))):
+                if declared := [(kind.lower(), value.lower(), "!important" in rest.lower().replace(" ", ""))
+                                for kind, value, rest in _DECLARED.findall(rule)]:
+                    for selector in selectors.split(","):
+                        self._add(selector, declared)
+
+    def _add(self, selector: str, declared: list[tuple[str, str, bool]]) -> None:
+        chain, direct = [], False
+        for part in selector.replace(">", " > ").split():
+            if part == ">":
+                direct = True
+            elif _COMPOUND.fullmatch(part):
+                names = frozenset(re.findall(r"[.#]?[\w-]+", part))
+                chain.append((">" if direct else " ", names))
+                direct = False
+            else:
+                return  # a selector of another kind, which says nothing about most elements
+        for k, (_, names) in enumerate(chain):
+            self.links[max(names, default="*")].append((len(self.chains), k))
+        self.chains.append(chain)
+        self.declared.append(declared)
+
+    def of(self, names: set[str], parent: tuple[frozenset, frozenset]) -> tuple[dict[str, str], tuple[frozenset, frozenset]]:
+        """What the rules say about an element, and the links that end at it and at it or above."""
+        here, told = [], {}
+        for name in (*names, "*"):
+            for chain, k in self.links.get(name, ()):
+                how, wanted = self.chains[chain][k]
+                if wanted <= names and (k == 0 or (chain, k - 1) in parent[0 if how == ">" else 1]):
+                    here.append((chain, k))
+                    if k == len(self.chains[chain]) - 1:
+                        every = [n for _, part in self.chains[chain] for n in part]
+                        weight = [sum(n[0] == "#" for n in every), sum(n[0] == "." for n in every), len(every)]
+                        for kind, value, important in self.declared[chain]:
+                            told[kind] = max(told.get(kind, ([],)), ([important, *weight, chain], value))
+        at = frozenset(here)
+        return {kind: value for kind, (_, value) in told.items()}, (at, parent[1] | at if at - parent[1] else parent[1])
+
+
+def _shown_parts(tag: str, attrs: dict[str, str | None], children: list) -> list:
+    """The children that an element shows: a closed one only its summary, a list box only what is chosen."""
+    if tag == "details" and "open" not in attrs:
+        return [c for c in children if not isinstance(c, str) and c[0] == "summary"][:1]
+    if tag == "select" and "multiple" not in attrs:
+        inner = [c for c in children if not isinstance(c, str)]
+        options = [o for c in inner for o in (c[2] if c[0] == "optgroup" else [c]) if not isinstance(o, str) and o[0] == "option"]
+        return ([o for o in options if "selected" in o[1]][-1:] or [o for o in options if "disabled" not in o[1]][:1])
+    return children
 
 
 class Flow:
@@ -171,39 +221,81 @@ class Flow:
         self.lines.append((lead + line).rstrip())
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows as lines: cells of one column start at one place, two spaces apart at least."""
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(line) for row in rows if k < len(row) for line in row[k] if len(line) <= WIDEST_CELL), default=0)
-              for k in range(columns)]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(cells, widths)).rstrip()
-            for row in rows for cells in zip_longest(*row, fillvalue="") if any(cells)]
+def _span(attrs: dict[str, str | None], name: str, most: int) -> int:
+    value = (attrs.get(name) or "").strip()
+    return min(max(int(value), 1), most) if re.fullmatch("[0-9]{1,9}", value) else 1
+
+
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Table rows as lines: cells of one column start at one place, two spaces apart at least.
+
+    A cell is its lines and the columns and rows that it spans.
+    """
+    placed, hanging = [], []  # cells as [column, end, lines, last in its row]; columns taken from above, and for how many rows
+    for row in rows:
+        cells, column = [], 0
+        for lines, width, height in row:
+            while over := next((end for start, end, left in hanging if start <= column < end), 0):
+                column = over
+            cells.append([column, column + width, lines, False])
+            column += width
+        if cells:
+            cells[-1][3] = True
+        hanging = [(start, end, left - 1) for start, end, left in hanging if left > 1] + [
+            (start, end, height - 1) for (start, end, *_), (_, _, height) in zip(cells, row) if height > 1]
+        placed.append(cells)
+    needs: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for cell in (cell for cells in placed for cell in cells if not cell[3]):
+        cell[2] = [part for line in cell[2] for part in (wrap(line, WIDEST_CELL, break_long_words=False, break_on_hyphens=False) or [""])] \
+            if any(len(line) > WIDEST_CELL for line in cell[2]) else cell[2]
+        needs[cell[1]].append((cell[0], max(map(len, cell[2]), default=0)))
+    starts: dict[int, int] = {}
+    reached = 0
+    for column in sorted({cell[0] for cells in placed for cell in cells} | needs.keys()):
+        reached = max([reached, *(starts[start] + size + 2 for start, size in needs[column])])
+        starts[column] = reached
+    out = []
+    for cells in placed:
+        for parts in zip_longest(*(lines for _, _, lines, _ in cells), fillvalue=""):
+            line = ""
+            for (column, *_), part in zip(cells, parts):
+                line = line.ljust(starts[column]) + part if part else line
+            if line:
+                out.append(line)
+    return out
 
 
 def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for a null or empty one."""
     tree = Tree()
-    tree.feed(html or "")
-    tree.close()
-    hidden = _hidden_selectors(tree.styles)
+    tree.read(html or "")
+    styles = Styles(tree.styles)
     flows, tables, lists, plain = [Flow()], [], [], 0
-    todo = [(tree.root, False)]  # an explicit stack, since pages may nest without end
+    # an explicit stack, since pages may nest without end; with each node whether text shows there, and its matched rules
+    todo = [(tree.root, False, True, (frozenset(), frozenset()))]
     while todo:
-        node, done = todo.pop()
+        node, done, shown, above = todo.pop()
         flow = flows[-1]
         if isinstance(node, str):
-            flow.text(node, plain > 0)
+            if shown:
+                flow.text(node, plain > 0)
             continue
         tag, attrs, children = node
         in_table = tag in ("td", "th") and bool(tables)
         if not done:
-            if not _visible(tag, attrs, hidden):
+            names = {tag, "#" + (attrs.get("id") or "").lower(), *("." + c for c in (attrs.get("class") or "").lower().split())}
+            told, above = styles.of(names, above)
+            own = {kind.lower(): value.lower() for kind, value, _ in _DECLARED.findall(attrs.get("style") or "")}
+            told = {"display": "none"} | told if "hidden" in attrs else told
+            told = told | own
+            if tag in UNSEEN or told.get("display") == "none" or tag == "dialog" and "open" not in attrs:
                 continue
+            shown = told.get("visibility", "inherit") == "visible" or shown and told.get("visibility") not in ("hidden", "collapse")
             if tag == "br":
                 flow.end_line(keep=True)
                 continue
             if tag == "img":
-                flow.text(attrs.get("alt") or "")
+                flow.text(attrs.get("alt") or "" if shown else "")
                 continue
             if in_table:
                 flows.append(Flow())
@@ -225,15 +317,15 @@ def visible_text(html: str | None) -> str:
                 node = [tag, {"step": 3 if number is not None else 2}, children]
             elif tag == "pre":
                 plain += 1
-            todo.append((node, True))
-            todo.extend((child, False) for child in reversed(children))
+            todo.append((node, True, shown, above))
+            todo.extend((child, False, shown, above) for child in reversed(_shown_parts(tag, attrs, children)))
             continue
         if in_table:
             flow.end_line()
             flows.pop()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(flow.lines)
+            tables[-1][-1].append((flow.lines, _span(attrs, "colspan", 1000), _span(attrs, "rowspan", 65534)))
             continue
         if tag in BLOCKS:
             flow.end_line(apart=tag in APART and not (tag in ("ul", "ol") and len(lists) > 1))

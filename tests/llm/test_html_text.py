@@ -1,5 +1,7 @@
 """Visible text of small pages, worked out by hand."""
 
+import time
+
 import pytest
 
 from teebox.llm.html_text import add_visible_text, visible_text
@@ -16,6 +18,19 @@ PAGES = {
     "pre": ("<pre>x\n  y\n\nz</pre>", "x\n  y\n\nz"),
     "open head": ("<html><head>\n<meta charset=utf-8><bgsound src=a><title>T</title><style>p{}</style>\n<p>Hello<p>you", "Hello\n\nyou"),
     "text ends the head": ("<head><title>T</title> Hello <b>you</b>", "Hello you"),
+    "closed parts": ("<dialog>a</dialog><dialog open>b</dialog><details><summary>c</summary>d</details><details open><summary>e</summary>f</details>",
+                     "b\nc\ne\nf"),
+    "nested rules": ("<style>p.x{display:none} div .y{display:none} ul > li{display:none} #z.w{display:none}</style><p class=x>a</p>"
+                     "<b class=x>b</b><div><i><b class=y>c</b></i></div><b class=y>d</b><ol><li>e</ol><ul><li>f</ul><p id=z>g", "b\nd\n\n1. e\n\ng"),
+    "stronger rules": ("<style>p.x{display:block} .x{display:none} p{display:none}</style><p class=x>a<p>b<p style='display:block'>c", "a\n\nc"),
+    "visible within hidden": ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>d", "b\nd"),
+    "form and drawing": ("<textarea>a</textarea> <select><option>b<option selected>c</select> <select><optgroup><option>d<option>e</select> "
+                         "<svg><title>f</title><text>g</text></svg>", "a c d g"),
+    "spans": ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide cell<td>d<tr><td>e<td>f<td>g<td>h</table>",
+              "a  b  c\n   wide cell  d\ne  f  g       h"),
+    "long cells": (f"<table><tr><td>{'word ' * 20}<td>b<tr><td>c<td>d</table>",
+                   f"{'word ' * 12}  b\n{('word ' * 8).strip()}\n{'c'.ljust(59)}  d".replace("word   b", "word  b")),
+    "tag without an end": ("a<b>b</b> c <a href='x", "ab c"),
     "empty": ("", ""), "null": (None, ""), "text": ("just text", "just text"), "stray": ("</p></td></table>a<td>b</li>", "a\nb"),
 }
 
@@ -52,6 +67,20 @@ def test_deep_and_broken_pages_end():
     assert "y" in visible_text("<ul><li>" * 500 + "y" + "<a href='") 
 
 
+@pytest.mark.parametrize("page", [
+    "<a " * 300_000, "<i>" * 100_000 + "</b>" * 100_000, "<b><table>" + "<i>" * 100_000 + "</b>" * 100_000, "<p>" * 300_000, "<!--" * 200_000 + ">",
+    "<style>.a .b .c{display:none}</style><div class=a>" + "<div class=b>" * 60_000 + "x"])
+def test_long_broken_pages_end_soon(page):
+    start = time.process_time()
+    visible_text(page)
+    assert time.process_time() - start < 20
+
+
+def test_wide_and_tall_table_stays_small():
+    page = "<table><tr><td>" + "x<br>" * 2000 + "<td>y" * 1500 + "</table>"
+    assert len(visible_text(page)) < 20 * len(page)
+
+
 def test_on_a_table(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>"), (2, None)], "page_id INT, html STRING")
     assert [r.text for r in add_visible_text(pages).orderBy("page_id").collect()] == ["a", ""]
