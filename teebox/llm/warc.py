@@ -13,6 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from teebox.staging import staged
 
-#: Records in one archive file at most; a reading task holds one file.
-FILE_RECORDS = 2000
+#: Records and payload bytes in one archive file at most, if no single payload is larger; a reading task holds one file.
+FILE_RECORDS, FILE_BYTES = 2000, 1 << 28
+#: Compressed bytes that are taken at once from a gzip member.
+_SLICE = 1 << 16
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)\r?$", re.M)
@@ -49,6 +52,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     first = digests.groupBy("digest").agg(F.min("id").alias("refers_to"))
     revisits = staged(digests.join(first, "digest").where("id != refers_to").select("id", "refers_to").distinct(), "revisits")
     marked = rows.join(revisits, "id", "left")
+    longest = rows.agg(F.max(F.octet_length("payload"))).first()[0] or 1
+    written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     is_revisit = F.col("refers_to").isNotNull()
     size = F.octet_length("payload")
@@ -59,14 +64,14 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(is_revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name("id"), F.lit("\r\nWARC-Target-URI: "), url,
-        F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), base32_sha1(F.col("payload")),
+        F.lit(f"\r\nWARC-Date: {written_at}\r\nWARC-Payload-Digest: sha1:"), base32_sha1(F.col("payload")),
         F.when(is_revisit, F.concat(F.lit(f"\r\nWARC-Profile: {_REVISIT}\r\nWARC-Refers-To: "), name("refers_to"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + F.when(is_revisit, 0).otherwise(size)).cast("string"), F.lit("\r\n\r\n"), http)
     record = F.concat(head, F.when(is_revisit, "").otherwise(F.col("payload").cast("string")))
     # the blank lines that end a record are the text writer's line separator
-    marked.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    marked.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
+        "maxRecordsPerFile", max(1, min(FILE_RECORDS, FILE_BYTES // longest))).text(path)
 
 
 class Damaged(ValueError):
@@ -95,22 +100,24 @@ def _plain_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return fields, data[stop + 4:end], end + 4
 
 
-def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int, bytes]:
-    """Headers, payload and end of the record at an offset, plain or in a gzip member; raises ``Damaged``."""
-    if data[at:at + 2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int]:
+    """What the gzip member at an offset holds, and where the member ends."""
+    member, parts = zlib.decompressobj(31), []
+    while not member.eof:
+        piece = data[at:at + _SLICE]
+        if not piece:
+            raise Damaged("gzip member is cut off")
         try:
-            inside = member.decompress(memoryview(data)[at:])
+            parts.append(member.decompress(piece))
         except zlib.error as error:
             raise Damaged("gzip member is broken") from error
-        if not member.eof:
-            raise Damaged("gzip member is cut off")
-        fields, block, end = _plain_record(inside, 0)
-        if end != len(inside):
-            raise Damaged("gzip member holds more than its record")
-        end = len(data) - len(member.unused_data)
-    else:
-        fields, block, end = _plain_record(data, at)
+        at += len(piece)
+    return b"".join(parts), at - len(member.unused_data)
+
+
+def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int, bytes]:
+    """Headers, payload, end and HTTP headers of the plain record at an offset; raises ``Damaged``."""
+    fields, block, end = _plain_record(data, at)
     http, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
@@ -122,21 +129,32 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int, bytes]:
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes, bytes]]:
-    """(start, end, fault, headers, payload, HTTP headers) of each record and, with a fault, of each gap."""
+    """(start, end, fault, headers, payload, HTTP headers) of each record and, with a fault, of each gap.
+
+    Records in a gzip member have the member's start and end; so have the gaps between
+    them where the member holds others. A member without any record is part of a gap.
+    """
     at, gap, fault = 0, None, ""
     while at < len(data):
         try:
-            fields, payload, end, http = _record(data, at)
+            if data[at:at + 2] == b"\x1f\x8b":
+                inside, end = _unpacked(data, at)
+                found = [(at, end, *part[2:]) for part in salvage(inside)]
+                if all(part[2] for part in found):
+                    raise Damaged(found[0][2] if found else "gzip member holds no record")
+            else:
+                fields, payload, end, http = _record(data, at)
+                found = [(at, end, None, fields, payload, http)]
         except Damaged as error:
             if gap is None:
                 gap, fault = at, str(error)
-            found = _START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            following = _START.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at, fault, {}, b"", b""
             gap = None
-        yield at, end, None, fields, payload, http
+        yield from found
         at = end
     if gap is not None:
         yield gap, len(data), fault, {}, b"", b""

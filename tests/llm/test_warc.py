@@ -3,7 +3,11 @@
 import base64
 import gzip
 import hashlib
+import os
+import random
+import time
 
+from teebox.llm import warc
 from teebox.llm.warc import read_archive, salvage, write_archive
 
 
@@ -63,6 +67,33 @@ def test_salvage_goes_on_after_damage():
     assert told(a + gzip.compress(b)) == [("<a>", False), ("<b>", False)]
 
 
+def test_many_records_in_one_gzip_member():
+    a, b, c = record("a", b"one"), record("b", b"two" * 50), record("c", b"three")
+    whole = gzip.compress(a + b + c)
+    assert told(whole + gzip.compress(b)) == [("<a>", False), ("<b>", False), ("<c>", False), ("<b>", False)]
+    assert {(s, e) for s, e, *_ in salvage(whole)} == {(0, len(whole))}
+    assert told(gzip.compress(a + b[:-30] + c)) == [("<a>", False), (None, True), ("<c>", False)]
+    assert told(gzip.compress(b"no record") + a) == [(None, True), ("<a>", False)]
+
+
+def test_compressed_archives_take_linear_time():
+    member = gzip.compress(record("a", random.Random(1).randbytes(1000)))
+    seconds = []
+    for n in (4000, 16_000):
+        start = time.process_time()
+        assert sum(1 for _ in salvage(member * n)) == n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]  # 16 times as long if it grew with the square
+
+
+def test_long_pages_make_smaller_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1000)
+    pages = spark.createDataFrame([(k, "u", str(k) * 300) for k in range(9)], "page_id BIGINT, url STRING, html STRING").coalesce(1)
+    write_archive(pages, f"{scratch}/long")
+    assert len([f for f in os.listdir(f"{scratch}/long") if f.startswith("part-")]) >= 3
+    assert read_archive(spark, f"{scratch}/long/part-*").where("fault IS NULL").count() == 9
+
+
 def test_headers_of_any_length():
     a, b = record("a" * (3 << 20), b"one"), record("b", b"two")
     assert told(a + b) == [(f"<{'a' * (3 << 20)}>", False), ("<b>", False)]
