@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teebox.llm.columns import unused
 from teebox.staging import staged
 
 #: Pattern and fewest characters of each kind; group 2 of an assignment is its value.
@@ -108,9 +109,9 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       owner_col: str = "source", mask: str = "[secret]") -> DataFrame:
     """The documents with each secret that looks live replaced by ``mask``; copied examples stay as they are."""
     _, found = secret_spans(docs, id_col, text_col, repo_col, owner_col)
+    id_, hash_, spans = unused(docs, "_id", "_hash", "_spans")
     live = staged(found.where(~F.col("example")).groupBy("id", "text_hash").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
-        .toDF("_id", "_hash", "_spans"), "live-secrets")
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).toDF(id_, hash_, spans), "live-secrets")
     # text up to each span that starts after the one before it ends, then the mask; overlapping spans share one
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
@@ -121,8 +122,8 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.when(apart, F.concat(done["parts"], F.array(part))).otherwise(done["parts"]).alias("parts"))
 
-    masked = F.aggregate("_spans", start, put, lambda done: F.concat(
+    masked = F.aggregate(spans, start, put, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    same = F.col(id_col).eqNullSafe(F.col(id_)) & (F.xxhash64(text) == F.col(hash_))
     return docs.join(live, same, "left").withColumn(
-        text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+        text_col, F.when(F.col(spans).isNull(), text).otherwise(masked)).select(*docs.columns)
