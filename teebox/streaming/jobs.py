@@ -273,7 +273,8 @@ def refresh_alarms(spark: SparkSession, snapshots_path: str, tournaments: DataFr
         due = int((last + wait).timestamp() * 1000)
         if not rung:
             state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"tournament_id": [key[0]] * len(missed), "last_fetched_at": missed, "due_at": [at + wait for at in missed]})
+        if missed:
+            yield pd.DataFrame({"tournament_id": [key[0]] * len(missed), "last_fetched_at": missed, "due_at": [at + wait for at in missed]})
 
     rung = fetches.groupBy("tournament_id").applyInPandasWithState(
         per_tournament, ALARMS, "last TIMESTAMP, rung BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
