@@ -17,6 +17,8 @@ from math import erfc, exp, pi, sqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ from teebox.staging import staged
 CODES, SHARED_FILTERS = 5, 4
 #: Vectors that are compared with as many others at once.
 BLOCK_ROWS = 512
-#: Vectors of fewer dimensions than this all meet under one filter.
-LEAST_DIMENSIONS = 16
+#: Vectors whose filters are listed at once.
+DECODED_ROWS = 1024
+#: Vectors of fewer dimensions are turned into this many, which changes no cosine.
+LEAST_DIMENSIONS = 32
 
 
 def code_size(vectors: int) -> int:
@@ -61,24 +65,29 @@ def _code(dimensions: int, directions: int, number: int) -> tuple[np.ndarray, np
 
 
 @cache
-def _rotation(dimensions: int) -> np.ndarray:
-    """A random orthogonal matrix, the same in every process."""
-    return np.linalg.qr(np.random.default_rng([CODES, dimensions]).standard_normal((dimensions, dimensions)))[0]
-
-
-def passed_filters(vector: np.ndarray, directions: int, threshold: float) -> np.ndarray:
-    """The numbers of all filters that a unit vector passes, in order."""
-    if len(vector) < LEAST_DIMENSIONS:
-        return np.zeros(1, np.int64)
-    vector = vector @ _rotation(len(vector))
-    passed = []
-    for number in range(CODES):
-        first, second = _code(len(vector), directions, number)
-        a, b = vector[:len(first)] @ first, vector[len(first):] @ second
-        best = np.flatnonzero(a + b.max() >= threshold)  # of the first half, those that some second half can lift
-        i, j = np.nonzero(a[best, None] + b[None, :] >= threshold)
-        passed.append((number * directions + best[i]) * directions + j)
-    return np.concatenate(passed)
+def _spread(size: int) -> np.ndarray:
+    """A random rotation of vectors into at least ``LEAST_DIMENSIONS`` dimensions, the same in every process."""
+    dimensions = max(size, LEAST_DIMENSIONS)
+    return np.linalg.qr(np.random.default_rng([CODES, dimensions]).standard_normal((dimensions, dimensions)))[0][:size]
+
+
+def passed_filters(vectors: np.ndarray, directions: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The filters that each of some unit vectors passes: rows of vectors and numbers of filters, both in order."""
+    rows, filters = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(vectors), DECODED_ROWS):
+        turned = vectors[at:at + DECODED_ROWS] @ _spread(vectors.shape[1])
+        for number in range(CODES):
+            first, second = _code(turned.shape[1], directions, number)
+            a, b = turned[:, :len(first)] @ first, turned[:, len(first):] @ second
+            # a vector always passes the filter nearest to it, so that equal directions never miss each other
+            least = np.minimum(a.max(axis=1) + b.max(axis=1), threshold)
+            row, i = np.nonzero(a + b.max(axis=1)[:, None] >= least[:, None])  # of the first half, those that some second half can lift
+            pair, j = np.nonzero(a[row, i][:, None] + b[row] >= least[row][:, None])
+            rows.append(at + row[pair])
+            filters.append((number * directions + i[pair]) * directions + j)
+    row, passed = np.concatenate(rows), np.concatenate(filters)
+    order = np.argsort(row, kind="stable")
+    return row[order], passed[order]
 
 
 def unit(vector: object) -> np.ndarray | None:
@@ -95,64 +104,83 @@ def unit(vector: object) -> np.ndarray | None:
 def _decode(directions: int, threshold: float):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for id_, label, copies, vector in zip(batch["id"], batch["label"], batch["copies"], batch["vector"]):
-                direction = unit(vector)
-                if direction is not None:
-                    # the size is part of the place, since only vectors of one size compare
-                    rows.append((id_, label, copies, len(vector), np.asarray(vector).tobytes(),
-                                 passed_filters(direction, directions, threshold)))
-            yield pd.DataFrame(rows, columns=["id", "label", "copies", "size", "vector", "filters"])
+            batch["direction"] = [unit(vector) for vector in batch["vector"]]
+            batch = batch[batch["direction"].notna()]
+            # the size is part of the place, since only vectors of one size compare
+            for size, rows in batch.groupby(batch["vector"].map(len)):
+                row, filters = passed_filters(np.stack(rows["direction"]), directions, threshold)
+                yield pd.DataFrame({
+                    "id": rows["id"], "label": rows["label"], "copies": rows["copies"], "size": size,
+                    "vector": [np.asarray(vector).tobytes() for vector in rows["vector"]],
+                    "filters": np.split(filters, np.searchsorted(row, np.arange(1, len(rows))))})
 
     return decode
 
 
-def _first_shared(sides: tuple[np.ndarray, np.ndarray], pairs: tuple[np.ndarray, np.ndarray], here: int, code: tuple) -> np.ndarray:
+def _members(blocks: pa.ListArray, size: int) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
+    """Where the vectors of each block end, and all blocks' ids, numbers of copies and unit vectors."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(blocks), 0).to_numpy())
+    ids, copies, vectors = blocks.flatten().flatten()
+    raw = b"".join(vectors.to_pylist())
+    rows = np.frombuffer(raw, np.float32 if len(raw) == 4 * size * len(ids) else np.float64).reshape(len(ids), size).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, initial=0, keepdims=True)
+    return [0, *ends.tolist()], ids.to_numpy(), copies.to_numpy(), rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _first_shared(row: np.ndarray, filters: np.ndarray, left: np.ndarray, right: np.ndarray, here: int) -> np.ndarray:
     """Whether ``here`` is the first filter that the vectors of each pair share; a pair counts only there."""
-    rows, at = zip(*(np.unique(k, return_inverse=True) for k in pairs))
-    earlier = [[f[: np.searchsorted(f, here)] for f in (passed_filters(side[k], *code) for k in which)]
-               for side, which in zip(sides, rows)]
-    known = np.unique(np.concatenate([f for side in earlier for f in side]))
-    if not len(known):
-        return np.ones(len(at[0]), bool)
-    held = [np.zeros((len(side), len(known)), np.float32) for side in earlier]
-    for matrix, side in zip(held, earlier):
-        for k, filters in enumerate(side):
-            matrix[k, np.searchsorted(known, filters)] = 1
-    return (held[0] @ held[1].T)[at[0], at[1]] == 0
+    earlier = filters < here
+    _, at, held = np.unique(filters[earlier], return_inverse=True, return_counts=True)
+    shared = held[at] > 1
+    if not shared.any():
+        return np.ones(len(left), bool)
+    number = np.cumsum(held > 1) - 1
+    passes = np.zeros((max(left.max(), right.max()) + 1, number[-1] + 1), np.float32)
+    passes[row[earlier][shared], number[at[shared]]] = 1
+    return (passes @ passes.T)[left, right] == 0
 
 
 def _verify(similarity: float, directions: int, threshold: float):
     """Compare the vectors of two blocks under one filter; emit each one's links and how it hangs together with others."""
 
-    def read(rows: list, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        kind = np.float32 if len(rows[0]["vector"]) == 4 * size else np.float64
-        return (np.array([r["id"] for r in rows]), np.array([r["copies"] for r in rows]),
-                np.stack([unit(np.frombuffer(r["vector"], kind)) for r in rows]))
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def links(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block with links its filter, and ids, copies, vectors and pairs of the linked ones."""
+        ends, ids, copies, vectors = _members(batch["a"], size)
+        ends_b, ids_b, copies_b, vectors_b = _members(batch["b"], size)
+        for k, here in enumerate(batch["filter"].to_pylist()):
+            one, other = slice(ends[k], ends[k + 1]), slice(ends_b[k], ends_b[k + 1])
+            if other.start == other.stop:
+                left, right = np.nonzero(vectors[one] @ vectors[one].T >= similarity)
+                left, right = left[left < right], right[left < right]
+                if len(left):
+                    linked, pairs = np.unique(np.stack([left, right]), return_inverse=True)
+                    linked += one.start
+                    yield here, ids[linked], copies[linked], vectors[linked], *pairs.reshape(2, -1)
+                continue
+            left, right = np.nonzero(vectors[one] @ vectors_b[other].T >= similarity)
+            if len(left):
+                (of_a, left), (of_b, right) = (np.unique(side, return_inverse=True) for side in (left, right))
+                of_a, of_b = of_a + one.start, of_b + other.start
+                yield (here, *(np.concatenate([x[of_a], y[of_b]]) for x, y in ((ids, ids_b), (copies, copies_b), (vectors, vectors_b))),
+                       left, right + len(of_a))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for here, size, a, b in zip(batch["filter"], batch["size"], batch["a"], batch["b"]):
-                same = b is None
-                ids_a, copies_a, vectors_a = read(a, size)
-                ids_b, copies_b, vectors_b = (ids_a, copies_a, vectors_a) if same else read(b, size)
-                close = vectors_a @ vectors_b.T >= similarity
-                if same:
-                    close = np.triu(close, 1)
-                i, j = np.nonzero(close)
-                if not len(i):
+            for size in pc.unique(batch["size"]).to_pylist():
+                blocks = list(links(batch.filter(pc.equal(batch["size"], size)), size))
+                if not blocks:
                     continue
-                new = _first_shared((vectors_a, vectors_b), (i, j), here, (directions, threshold))
-                links_a = np.bincount(i[new], copies_b[j[new]], len(ids_a))
-                links_b = np.bincount(j[new], copies_a[i[new]], len(ids_b))
-                label = spanning_labels(i, j if same else j + len(ids_a), len(ids_a) if same else len(ids_a) + len(ids_b))
-                ids, links = (ids_a, links_a + links_b) if same else (
-                    np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b]))
-                told = (links > 0) | (label != np.arange(len(ids)))
-                out.append(pd.DataFrame({"u": ids[told], "v": ids[label][told], "n": links[told].astype(np.int64)}))
-            if out:
-                yield pd.concat(out)
+                # the filters of all linked vectors are listed together
+                row, filters = passed_filters(np.concatenate([block[3] for block in blocks]), directions, threshold)
+                ends = np.cumsum([0, *(len(block[1]) for block in blocks)])
+                bounds = np.searchsorted(row, ends).tolist()
+                out = []
+                for k, (here, ids, copies, _, left, right) in enumerate(blocks):
+                    own = slice(bounds[k], bounds[k + 1])
+                    new = _first_shared(row[own] - ends[k], filters[own], left, right, here)
+                    n = np.bincount(left[new], copies[right[new]], len(ids)) + np.bincount(right[new], copies[left[new]], len(ids))
+                    out.append((ids, ids[spanning_labels(left, right, len(ids))], n.astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*out)], ["u", "v", "n"])
 
     return verify
 
@@ -189,7 +217,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     cut = blocks.where("blocks > 1")
     other = cut.select(*place, F.col("block").alias("next"), F.col("a").alias("b"))
     crossed = cut.join(other, place).where("block < next").select("filter", "size", "a", "b")
-    links = staged(alone.unionByName(crossed).mapInPandas(_verify(similarity, directions, threshold),
+    links = staged(alone.unionByName(crossed).mapInArrow(_verify(similarity, directions, threshold),
                                                           "u bigint, v bigint, n bigint"), "vector-links")
     counts = links.groupBy(F.col("u").alias("id")).agg(F.sum("n").alias("n"))
     components = edge_components(links.select("u", "v")).toDF("id", "component")

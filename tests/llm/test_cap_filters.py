@@ -24,6 +24,12 @@ def brute(rows, similarity):
     return out
 
 
+def meet(a, b, size, threshold):
+    """Whether two unit vectors pass a common filter."""
+    row, filters = passed_filters(np.stack([a, b]), size, threshold)
+    return len(np.intersect1d(filters[row == 0], filters[row == 1])) > 0
+
+
 def test_equals_all_pairs(spark):
     rng = np.random.default_rng(3)
     rows = []
@@ -52,7 +58,7 @@ def test_recall_at_the_least_similarity():
             b = rng.standard_normal(64)
             b = unit(b - (b @ a) * a)
             b = 0.93 * a + np.sqrt(1 - 0.93**2) * b
-            met += len(np.intersect1d(passed_filters(a, size, threshold), passed_filters(b, size, threshold))) > 0
+            met += meet(a, b, size, threshold)
         assert met >= 0.98 * 400
 
 
@@ -67,10 +73,21 @@ def test_recall_of_vectors_with_most_length_in_one_half():
                 a = unit(rng.standard_normal(64) * spread)
                 b = rng.standard_normal(64) * spread
                 b = 0.93 * a + np.sqrt(1 - 0.93**2) * unit(b - (b @ a) * a)
-                met += len(np.intersect1d(passed_filters(a, size, threshold), passed_filters(b, size, threshold))) > 0
+                met += meet(a, b, size, threshold)
             assert met >= 0.98 * 400
 
 
+def test_few_dimensions_use_the_filters_too(spark):
+    rng = np.random.default_rng(6)
+    for size in (1, 2, 5, 15):
+        centres = rng.standard_normal((40, size))
+        rows = [(k, (centres[k % 40] + rng.standard_normal(size) * 0.05).tolist(), 0) for k in range(120)]
+        got = vector_groups(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"), similarity=0.97).collect()
+        want = brute(rows, 0.97)
+        links = sum(n for n, *_ in want.values())
+        assert 0.98 * links <= sum(r.n_links for r in got) <= links and all(r.n_links <= want[r.vec_id][0] for r in got)
+
+
 def test_empty_table(spark):
     vectors = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")
     assert vector_groups(vectors).collect() == []
