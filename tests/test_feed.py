@@ -8,6 +8,7 @@ import pytest
 from teebox.operators import board as B
 from teebox.operators import refresh as R
 from teebox.sources.payloads import read_feed_payloads, unusable_feed_counts
+from teebox.staging import staged
 from tests.helpers import FEED_SCHEMA, element, payload
 
 T0 = datetime(2024, 4, 7, 10, 0, 0)
@@ -89,3 +90,17 @@ def test_throttle_equals_the_rule_applied_in_order(spark, gap):
                 last = at
     got = R.throttle_snapshots(snapshots(spark, rows), gap).collect()
     assert len(got) == 300 and {r.snapshot_id for r in got if r.kept} == wanted
+
+
+def test_throttle_rounds_leave_nothing_with_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        if name == "kept":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    monkeypatch.setattr(R, "staged", recorded)
+    rows = [(k, 1, datetime(2024, 4, 5, 10, 2 * k), payload([])) for k in range(4)]
+    assert R.throttle_snapshots(snapshots(spark, rows)).where("kept").count() == 4
+    assert plans and not any("Broadcast" in plan for plan in plans)
