@@ -26,8 +26,7 @@ from teebox.operators.reports import percent_label
 from teebox.rules import FEED_RULES, Rules
 from teebox.session import work_dir
 from teebox.staging import staged
-from teebox.functions.times import parse_feed_time
-from teebox.sources.payloads import FEED_COLUMNS, parse_feed
+from teebox.sources.payloads import feed_elements, parse_feed
 from teebox.sources.tables import SCHEMAS
 from teebox.streaming.standings import LiveStandings
 from teebox.streaming.tables import AppendTable, TournamentTable, stream_path
@@ -66,18 +65,9 @@ def _run(stream_writer, checkpoint: str, trigger_once: bool = True) -> None:
     query.awaitTermination()
 
 
-def batch_feed_rows(batch: DataFrame) -> DataFrame:
-    """Typed feed rows of the usable payloads of one micro-batch."""
-    parsed = parse_feed(batch).where("usable")
-    rows = parsed.select("snapshot_id", "tournament_id", "fetched_at", F.posexplode("leaderboard").alias("_pos", "_el"))
-    return rows.select("snapshot_id", (F.col("_pos") + 1).cast("int").alias("item_ord"), "tournament_id", "fetched_at",
-                       *[(parse_feed_time(F.col("_el.updated")) if c == "updated" else F.col(f"_el.{c}")).alias(c)
-                         for c in FEED_COLUMNS])
-
-
 def upsert_feed(feed_table: TournamentTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge a micro-batch of payloads into the feed table; returns the touched tournaments."""
-    rows = batch_feed_rows(batch)
+    rows = feed_elements(batch)
     touched = staged(rows.select("tournament_id").distinct(), "touched")
     previous = feed_table.read(FEED_TABLE_COLUMNS, before_batch=batch_id)
     fresh = B.latest_feed_rows(rows).select(*FEED_TABLE_COLUMNS)

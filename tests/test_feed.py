@@ -104,3 +104,14 @@ def test_throttle_rounds_leave_nothing_with_the_driver(spark, monkeypatch):
     rows = [(k, 1, datetime(2024, 4, 5, 10, 2 * k), payload([])) for k in range(4)]
     assert R.throttle_snapshots(snapshots(spark, rows)).where("kept").count() == 4
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_each_payload_is_parsed_once(spark):
+    plan = read_feed_payloads(snapshots(spark, [(1, 1, T0, payload([]))]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"payload":') == 1
+
+
+def test_text_fields_that_hold_something_else_are_null(spark):
+    odd = {"player_id": 1, "first_name": 5, "last_name": ["x"], "country": None, "status": True, "total_to_par": 2}
+    rows = read_feed_payloads(snapshots(spark, [(1, 1, T0, payload([odd]))])).collect()
+    assert [(r.first_name, r.last_name, r.country, r.status, r.total_to_par) for r in rows] == [(None, None, None, None, "2")]
