@@ -115,3 +115,8 @@ def test_text_fields_that_hold_something_else_are_null(spark):
     odd = {"player_id": 1, "first_name": 5, "last_name": ["x"], "country": None, "status": True, "total_to_par": 2}
     rows = read_feed_payloads(snapshots(spark, [(1, 1, T0, payload([odd]))])).collect()
     assert [(r.first_name, r.last_name, r.country, r.status, r.total_to_par) for r in rows] == [(None, None, None, None, "2")]
+
+
+def test_usual_payloads_are_read_in_one_pass(spark):
+    plan = read_feed_payloads(snapshots(spark, [(1, 1, T0, payload([]))]))._jdf.queryExecution().analyzed().toString()
+    assert "leaderboard,ArrayType(StructType(" in plan

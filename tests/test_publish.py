@@ -118,3 +118,17 @@ def test_versions_never_fall_and_manifest_is_merged(spark, scratch, monkeypatch)
     assert rows_of(Store(spark, root).table("t").read(before_batch=8), "n") == [(5,), (6,)]
     folders = sorted(os.listdir(os.path.join(root, "t", "manifest")))
     assert len(folders) > 1 and len([f for f in files_below(os.path.join(root, "t", "manifest", folders[-1]))]) <= 3
+
+
+def test_many_tournaments_share_files_and_one_can_be_replaced_or_emptied(spark, scratch):
+    from teebox.streaming.tables import TournamentTable
+
+    table = TournamentTable(spark, os.path.join(scratch, "t"))
+    many = spark.range(200).selectExpr("id AS tournament_id", "0 AS n")
+    table.write(many, 0, many)
+    assert len(files_below(scratch)) < 50
+    one = spark.createDataFrame([(7, 1)], "tournament_id BIGINT, n INT")
+    table.write(one, 1, one)
+    table.clear(many.where("tournament_id = 8"), 2)
+    rows = rows_of(table.read(), "tournament_id", "n")
+    assert len(rows) == 199 and (7, 1) in rows and (8, 0) not in rows
