@@ -67,7 +67,7 @@ def _run(stream_writer, checkpoint: str, trigger_once: bool = True) -> None:
 
 def upsert_feed(feed_table: TournamentTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge a micro-batch of payloads into the feed table; returns the touched tournaments."""
-    rows = feed_elements(batch)
+    rows = staged(feed_elements(batch), "feed-rows")
     touched = staged(rows.select("tournament_id").distinct(), "touched")
     previous = feed_table.read(FEED_TABLE_COLUMNS, before_batch=batch_id)
     fresh = B.latest_feed_rows(rows).select(*FEED_TABLE_COLUMNS)
