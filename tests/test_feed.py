@@ -7,7 +7,7 @@ import pytest
 
 from teebox.operators import board as B
 from teebox.operators import refresh as R
-from teebox.sources.payloads import read_feed_payloads, unusable_feed_counts
+from teebox.sources.payloads import payloads_of_latest_rows, read_feed_payloads, unusable_feed_counts
 from teebox.staging import staged
 from tests.helpers import FEED_SCHEMA, element, payload
 
@@ -40,6 +40,28 @@ def test_last_arrival_wins_and_missing_players_stay(spark):
     assert [(r.snapshot_id, r.player_id) for r in late] == [(2, 1)]
 
 
+def test_only_payloads_with_a_latest_row_are_needed(spark):
+    ann, bo = element(1, "Ann", "Ash", 1, "active", "-5"), element(2, "Bo", "Birch", 2, "active", "-4")
+    snaps = snapshots(spark, [(1, 9, T0, payload([ann, bo])), (2, 9, T0, payload([ann, bo])), (3, 9, T0, payload([ann])),
+                              (3, 9, T0, payload([ann])), (4, 9, T0, "{}")])
+    needed = payloads_of_latest_rows(snaps)
+    assert sorted(r.snapshot_id for r in needed.collect()) == [2, 3]
+    whole = B.latest_feed_rows(read_feed_payloads(snaps)).orderBy("player_id").collect()
+    assert B.latest_feed_rows(read_feed_payloads(snaps.join(needed, "snapshot_id", "left_semi"))).orderBy("player_id").collect() == whole
+
+
+def test_chosen_fields_equal_those_of_whole_rows(spark):
+    # made-up faults: a name that is a number, an element that is no object, an id that is text, a field of the wrong type
+    odd = payload([{"player_id": 1, "first_name": 7, "last_name": "Ash"}, 5, {"player_id": "x", "first_name": "Bo"},
+                   {"player_id": 4, "position": "first", "last_name": None}, {"player_id": 5, "first_name": "Cy", "strokes": [1]}])
+    snaps = snapshots(spark, [(1, 9, T0, odd), (2, 9, T0, odd[:-1]), (3, 9, T0, odd.replace('":', '" :'))])
+    for columns in (["player_id"], ["player_id", "first_name", "last_name"]):
+        order = ["snapshot_id", "item_ord"]
+        whole = read_feed_payloads(snaps).select(*order, *columns).orderBy(*order).collect()
+        assert len(whole) == 10
+        assert read_feed_payloads(snaps, columns).select(*order, *columns).orderBy(*order).collect() == whole
+
+
 def test_board_tokens_and_overrides(spark):
     snap = payload([element(1, "Ann", "Ash", None, "withdrawn", "+1"), element(2, "Bo", "Birch", 2, "cut", "+6"),
                     element(3, "Cy", "Cedar", 1, "CUT", "-2"), element(4, "Dee", None, 3, "active", "E")])
