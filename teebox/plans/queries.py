@@ -326,7 +326,8 @@ def check_constraints(spark: SparkSession, base: str) -> DataFrame:
 
 def name_clusters(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
-    listed = p.feed_rows.select("first_name", "last_name", "player_id").unionByName(
+    named = ["player_id", "first_name", "last_name"]
+    listed = _read_feed(p.tables.feed_snapshots, named).select(named).distinct().unionByName(
         _read_entry_lists(p.tables.entry_lists).select("first_name", "last_name", "player_id")).distinct()
     listed = listed.select(match_key(remove_markers(full_name("first_name", "last_name"))).alias("key"), "player_id")
     files = FL.parse_field_csv(p.tables.field_files.dropDuplicates(["file_id"])).select(
