@@ -149,17 +149,19 @@ def streaming_ownership(spark: SparkSession, submissions_path: str, field_lookup
                         rules: Rules = FEED_RULES, max_files: int | None = None) -> DataFrame:
     """Running pick counts per pool and player over streaming accepted entries.
 
+    Each accepted entry gives one row for itself and one for each pick, so submissions are
+    read, de-duplicated and checked once for both counts.
     Counts live in the streaming aggregation's checkpointed state; each batch's
     updated counts (and the pool's entry count, kept under a marker row) replace
     the previous ones in the counts table.
     """
-    root = job_root(spark, "streaming_ownership", submissions_path)
+    root = job_root(spark, "ownership_counts", submissions_path)
     counts_table = TournamentTable(spark, f"{root}/counts")
     accepted = _intake_stream(spark, submissions_path, field_lookup, tournaments, rules, max_files).where("accepted")
-    picks = accepted.select("tournament_id", F.lit("pick").alias("kind"), F.explode("picks").alias("player")).where(
-        ~is_blank(F.col("player")))
-    marks = accepted.select("tournament_id", F.lit("entry").alias("kind"), F.lit("").alias("player"))
-    counts = picks.unionByName(marks).groupBy("tournament_id", "kind", "player").agg(F.count(F.lit(1)).alias("n"))
+    row = lambda kind, player: F.struct(F.lit(kind).alias("kind"), player.alias("player"))
+    rows = F.array(row("entry", F.lit("")), *[row("pick", F.get("picks", F.lit(i))) for i in range(rules.picks)])
+    counted = accepted.select("tournament_id", F.inline(rows)).where((F.col("kind") == "entry") | ~is_blank(F.col("player")))
+    counts = counted.groupBy("tournament_id", "kind", "player").agg(F.count(F.lit(1)).alias("n"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         updated = staged(batch, "ownership")

@@ -67,6 +67,9 @@ def test_intake_and_ownership_streams_equal_batch(spark, data_dir, scratch):
     expected = RP.player_ownership(I.accepted_entries(batch))
     order = ["tournament_id", "player"]
     assert rows_of(own.select(*expected.columns), order) == rows_of(expected, order)
+    # state of one de-duplication and one aggregation: submissions pass once for entries and picks
+    state = os.path.join(ST.job_root(spark, "ownership_counts", landing), "checkpoint", "state")
+    assert sorted(os.listdir(state)) == ["0", "1"]
 
 
 def test_live_standings_equal_batch_after_restart(spark, data_dir, scratch):
