@@ -50,6 +50,12 @@ def test_only_payloads_with_a_latest_row_are_needed(spark):
     assert B.latest_feed_rows(read_feed_payloads(snaps.join(needed, "snapshot_id", "left_semi"))).orderBy("player_id").collect() == whole
 
 
+def test_bodies_are_not_gathered_to_find_the_needed_payloads(spark):
+    snaps = snapshots(spark, [(1, 9, T0, payload([element(1, "Ann", "Ash", 1, "active", "-5")]))] * 2)
+    plan = payloads_of_latest_rows(snaps)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(body" not in plan
+
+
 def test_chosen_fields_equal_those_of_whole_rows(spark):
     # made-up faults: a name that is a number, an element that is no object, an id that is text, a field of the wrong type
     odd = payload([{"player_id": 1, "first_name": 7, "last_name": "Ash"}, 5, {"player_id": "x", "first_name": "Bo"},

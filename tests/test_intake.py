@@ -81,3 +81,14 @@ def test_pick_set_check(spark):
                                  SUBMISSIONS_SCHEMA)
     got = {r.submission_id: r.reason for r in I.validate_pick_sets(subs).collect()}
     assert got == {1: None, 2: "duplicate_pick", 3: "wrong_count"}
+
+
+def test_only_repeated_submissions_are_gathered(spark):
+    def row(sid, name):
+        return (sid, 7, datetime(2024, 4, 3), name, "a@example.com", *TOP, *REST, "12")
+
+    rows = [row(1, "Ann"), row(2, "Bo"), row(2, "Bo"), row(2, "Bo"), row(3, None), row(None, "Cy"), row(None, "Cy")]
+    kept = I.distinct_submissions(spark.createDataFrame(rows, SUBMISSIONS_SCHEMA))
+    assert sorted((r.submission_id or 0, r.name or "") for r in kept.collect()) == [(0, "Cy"), (1, "Ann"), (2, "Bo"), (3, "")]
+    once = kept._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in once and "Aggregate" not in once

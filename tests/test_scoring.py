@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from teebox.operators import board as B
 from teebox.operators import scoring as S
+from teebox.operators.common import place_by_counts
 from teebox.plans import queries as Q
 from teebox.plans.pool import Pool
 from teebox.rules import FEED_RULES, PAGE_RULES
@@ -134,3 +135,11 @@ def test_jobs_that_read_standings_once_write_no_table_of_them(spark, scratch, mo
     monkeypatch.setattr(Pool, "stage", lambda self, df: written.append(df.columns) or stage(self, df))
     assert Q.total_histogram(spark, scratch).count() > 0
     assert written and not any("position" in columns and "total" in columns for columns in written)
+
+
+def test_places_are_stored_once_for_each_total(spark):
+    rows = spark.createDataFrame([(1, 10, -5), (1, 11, -5), (1, 12, -3), (2, 13, None)], "tournament_id BIGINT, entry_id BIGINT, total BIGINT")
+    stored = []
+    placed = place_by_counts(rows, ["tournament_id"], [F.col("total")], stage=lambda df: stored.append(df) or df)
+    assert {r.entry_id: r.position for r in placed.collect()} == {10: 1, 11: 1, 12: 3, 13: 1}
+    assert [df.count() for df in stored] == [3]
