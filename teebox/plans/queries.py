@@ -30,8 +30,8 @@ from teebox.functions.names import full_name, match_key, remove_markers, strip_w
 from teebox.plans import publish as PB
 from teebox.plans.pool import PagePool, Pool
 from teebox.sources import pages as PG
+from teebox.sources.payloads import feed_elements
 from teebox.sources.payloads import read_entry_list_payloads as _read_entry_lists
-from teebox.sources.payloads import read_feed_payloads as _read_feed
 from teebox.sources.tables import table_path
 from teebox.staging import staged
 from teebox.streaming import jobs as ST
@@ -327,7 +327,8 @@ def check_constraints(spark: SparkSession, base: str) -> DataFrame:
 def name_clusters(spark: SparkSession, base: str) -> DataFrame:
     p = Pool(spark, base)
     named = ["player_id", "first_name", "last_name"]
-    listed = _read_feed(p.tables.feed_snapshots, named).select(named).distinct().unionByName(
+    # copies of a payload hold the same names, so their bodies need not be brought together first
+    listed = feed_elements(p.tables.feed_snapshots, named).select(named).distinct().unionByName(
         _read_entry_lists(p.tables.entry_lists).select("first_name", "last_name", "player_id")).distinct()
     listed = listed.select(match_key(remove_markers(full_name("first_name", "last_name"))).alias("key"), "player_id")
     files = FL.parse_field_csv(p.tables.field_files.dropDuplicates(["file_id"])).select(
